@@ -151,15 +151,28 @@ def parse_qa_replies(replies: DataFrame) -> DataFrame:
         "qa_tags", "qa_raw")
 
 
+def keep_rows(df: DataFrame, predicate) -> DataFrame:
+    """Filter rows by ``predicate(row_struct)`` as part of the projection.
+
+    A plain ``where`` on columns derived from parsed replies is pushed
+    below their projection, and Catalyst then copies the whole parsing
+    expression into the condition once per referenced column.  Filtering
+    a one-element array and exploding it keeps the parse computed once.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.explode(F.filter(F.array(row), predicate)).alias("_row")).select("_row.*")
+
+
 def valid_qa(df: DataFrame) -> DataFrame:
     """Parsed replies with a non-blank question and answer."""
-    return df.where(F.col("qa_parse_ok") & (norm(F.col("qa_question")) != "")
-                    & (norm(F.col("qa_answer")) != ""))
+    return keep_rows(df, lambda r: r["qa_parse_ok"] & (norm(r["qa_question"]) != "")
+                     & (norm(r["qa_answer"]) != ""))
 
 
 def split_by_quality(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept, rejected) views of one already materialized scoring result."""
-    return scored.where(F.col("quality_keep")), scored.where(~F.col("quality_keep"))
+    return (keep_rows(scored, lambda r: r["quality_keep"]),
+            keep_rows(scored, lambda r: ~r["quality_keep"]))
 
 
 # Reply-contract limits, in code points, that parsing does not recheck.
@@ -167,7 +180,7 @@ QA_LIMITS = {"question": (1, 800), "answer": (1, 6400), "summary": (1, 400), "ta
 
 
 def qa_schema_violations(parsed: DataFrame) -> DataFrame:
-    p = parsed.where(F.col("qa_parse_ok"))
+    p = keep_rows(parsed, lambda r: r["qa_parse_ok"])
     lens = {
         "question": F.length("qa_question"), "answer": F.length("qa_answer"),
         "summary": F.length("qa_summary"), "tags": F.size("qa_tags"),
@@ -175,8 +188,8 @@ def qa_schema_violations(parsed: DataFrame) -> DataFrame:
     broken = F.array_compact(F.array(*[
         F.when((lens[k] < lo) | (lens[k] > hi), F.lit(k)) for k, (lo, hi) in QA_LIMITS.items()
     ]))
-    return (p.select("request_id", "source_path",
-                     lens["question"].alias("question_len"), lens["answer"].alias("answer_len"),
-                     lens["summary"].alias("summary_len"), lens["tags"].alias("tag_count"),
-                     broken.alias("broken"))
-            .where(F.size("broken") > 0))
+    measured = p.select("request_id", "source_path",
+                        lens["question"].alias("question_len"), lens["answer"].alias("answer_len"),
+                        lens["summary"].alias("summary_len"), lens["tags"].alias("tag_count"),
+                        broken.alias("broken"))
+    return keep_rows(measured, lambda r: F.size(r["broken"]) > 0)
