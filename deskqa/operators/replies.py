@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from deskqa.functions.json import extract_object, field, unwrap_reply, variant_text
 from deskqa.functions.text import lstrip, norm, strip
+from deskqa.operators.rows import keep_rows
 
 REPLY_COLUMNS = ("request_id", "source_path", "stage", "model", "attempt", "generated_text",
                  "finish_reason", "received_at")
@@ -151,18 +152,6 @@ def parse_qa_replies(replies: DataFrame) -> DataFrame:
         "qa_tags", "qa_raw")
 
 
-def keep_rows(df: DataFrame, predicate) -> DataFrame:
-    """Filter rows by ``predicate(row_struct)`` as part of the projection.
-
-    A plain ``where`` on columns derived from parsed replies is pushed
-    below their projection, and Catalyst then copies the whole parsing
-    expression into the condition once per referenced column.  Filtering
-    a one-element array and exploding it keeps the parse computed once.
-    """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return df.select(F.explode(F.filter(F.array(row), predicate)).alias("_row")).select("_row.*")
-
-
 def valid_qa(df: DataFrame) -> DataFrame:
     """Parsed replies with a non-blank question and answer."""
     return keep_rows(df, lambda r: r["qa_parse_ok"] & (norm(r["qa_question"]) != "")
