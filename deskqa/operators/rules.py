@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from deskqa.functions.regex import is_valid_python_regex, to_java
 from deskqa.functions.text import norm
+from deskqa.operators.rows import keep_rows
 
 # The allow/deny checks: ticket field, rule-file section, lists used.
 ALLOW_DENY_FIELDS = (
@@ -135,13 +136,32 @@ def load_rule_sets(rule_entries: DataFrame, names=None, skip_invalid: bool = Fal
     return [RuleSet.from_rows(n, by_set[n]) for n in sorted(by_set)]
 
 
-def _field(incident: Column, name: str) -> Column:
-    return norm(incident[name])
+RULE_INPUT = "_rule_input"
+
+
+def rule_inputs(incident: Column | str = "incident_fields") -> Column:
+    """The normed values the rules read, computed once per ticket.
+
+    Rule sets compare lower-cased values, dates and titles as they are; a
+    null incident struct gives all-blank values.
+    """
+    inc = F.col(incident) if isinstance(incident, str) else incident
+    lowered = {f: F.lower(norm(inc[f])) for f, _s, _a in ALLOW_DENY_FIELDS}
+    return F.struct(norm(inc["opened_at"]).alias("opened_at"),
+                    F.lower(norm(inc["state"])).alias("state"),
+                    norm(inc["short_description"]).alias("title"),
+                    *[v.alias(f) for f, v in lowered.items()])
+
+
+def with_rule_inputs(df: DataFrame, incident: Column | str = "incident_fields") -> DataFrame:
+    return df.withColumn(RULE_INPUT, rule_inputs(incident))
 
 
 def allow_deny_passes(value: Column, allowed: frozenset, rejected: frozenset) -> Column:
-    """Allow list (empty allows all, else blank fails), then deny list."""
-    v = F.lower(value)
+    """Allow list (empty allows all, else blank fails), then deny list.
+
+    ``value`` must already be lower-cased."""
+    v = value
     ok = F.lit(True) if not allowed else ((v != "") & v.isin(sorted(allowed)))
     if rejected:
         ok = ok & ~((v != "") & v.isin(sorted(rejected)))
@@ -155,9 +175,10 @@ def opened_since(opened_at: Column, cutoff: str) -> Column:
 
 
 def state_allowed(state: Column, allowed: frozenset) -> Column:
+    """``state`` must already be lower-cased."""
     if not allowed:
         return F.lit(False)
-    s = F.lower(state)
+    s = state
     return (s != "") & s.isin(sorted(allowed))
 
 
@@ -169,25 +190,26 @@ def first_title_match(title: Column, patterns) -> Column:
     return F.when(title == "", F.lit(None).cast("string")).otherwise(result)
 
 
-def failed_rule(rules: RuleSet, incident: Column | str = "incident_fields") -> Column:
-    """Name of the first rule the ticket fails, or null when it is kept."""
-    inc = F.col(incident) if isinstance(incident, str) else incident
+def failed_rule(rules: RuleSet, inputs: Column | str = RULE_INPUT) -> Column:
+    """Name of the first rule the ticket fails, or null when it is kept.
+
+    ``inputs`` is the staged :func:`rule_inputs` struct.
+    """
+    r = F.col(inputs) if isinstance(inputs, str) else inputs
     checks = [
-        ("date", opened_since(_field(inc, "opened_at"), rules.min_opened_date)),
-        ("state", state_allowed(_field(inc, "state"), rules.allowed_states)),
+        ("date", opened_since(r["opened_at"], rules.min_opened_date)),
+        ("state", state_allowed(r["state"], rules.allowed_states)),
     ]
     fields = {f: (sec, has) for f, sec, has in ALLOW_DENY_FIELDS}
     for rule, fname in (("close_code", "close_code"), ("contact_type", "contact_type"),
                         ("title", None), ("category", "category"), ("resource", "u_resource"),
                         ("assignment_group", "assignment_group")):
         if fname is None:
-            t = _field(inc, "short_description")
-            checks.append(("title", first_title_match(t, rules.title_patterns).isNull()))
+            checks.append(("title", first_title_match(r["title"], rules.title_patterns).isNull()))
             continue
         sec, has_allow = fields[fname]
-        checks.append((rule, allow_deny_passes(_field(inc, fname),
-                                               rules.allowed.get(sec, frozenset()) if has_allow
-                                               else frozenset(),
+        allowed = rules.allowed.get(sec, frozenset()) if has_allow else frozenset()
+        checks.append((rule, allow_deny_passes(r[fname], allowed,
                                                rules.rejected.get(sec, frozenset()))))
     result = F.lit(None).cast("string")
     for name, passes in reversed(checks):
@@ -197,7 +219,8 @@ def failed_rule(rules: RuleSet, incident: Column | str = "incident_fields") -> C
 
 def apply_rules(tickets: DataFrame, rules: RuleSet, incident: str = "incident_fields") -> DataFrame:
     """Keep the tickets that pass every rule of one rule set."""
-    return tickets.where(failed_rule(rules, incident).isNull())
+    staged = with_rule_inputs(tickets, incident)
+    return keep_rows(staged, lambda t: failed_rule(rules, t[RULE_INPUT]).isNull()).drop(RULE_INPUT)
 
 
 def rule_outcomes(tickets: DataFrame, rule_sets, incident: str = "incident_fields",
@@ -208,10 +231,11 @@ def rule_outcomes(tickets: DataFrame, rule_sets, incident: str = "incident_field
     table is scanned once however many rule sets there are.
     """
     outcomes = F.array(*[
-        F.struct(F.lit(rs.name).alias("rule_set"), failed_rule(rs, incident).alias("failed_rule"))
+        F.struct(F.lit(rs.name).alias("rule_set"), failed_rule(rs).alias("failed_rule"))
         for rs in rule_sets
     ])
-    return (tickets.select(F.col(key), F.explode(outcomes).alias("o"))
+    return (tickets.select(F.col(key), rule_inputs(incident).alias(RULE_INPUT))
+            .select(F.col(key), F.explode(outcomes).alias("o"))
             .select(F.col("o.rule_set").alias("rule_set"), F.col(key),
                     F.col("o.failed_rule").alias("failed_rule"),
                     F.col("o.failed_rule").isNull().alias("kept")))

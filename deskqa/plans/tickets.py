@@ -52,7 +52,7 @@ def filter_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     rs = _site_rules(spark, tables_dir)
     t = _tickets(spark, tables_dir).select(
         "source_path", norm(F.col("incident_fields.state")).alias("state"))
-    return t.where(rules.state_allowed(F.col("state"), rs.allowed_states))
+    return t.where(rules.state_allowed(F.lower("state"), rs.allowed_states))
 
 
 def filter_allow_deny(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def filter_allow_deny(spark: SparkSession, tables_dir: str) -> DataFrame:
         value = norm(inc[fname])
         allowed = rs.allowed.get(section, frozenset()) if has_allow else frozenset()
         verdicts.append(F.struct(F.lit(fname).alias("field"), value.alias("value"),
-                                 rules.allow_deny_passes(value, allowed,
+                                 rules.allow_deny_passes(F.lower(value), allowed,
                                                          rs.rejected.get(section, frozenset()))
                                  .alias("passes")))
     return (_tickets(spark, tables_dir).select("source_path", F.explode(F.array(*verdicts)).alias("v"))
@@ -99,7 +99,7 @@ def rejection_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def eligibility_by_resource(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per resource: tickets and how many pass the site rule set."""
     rs = _site_rules(spark, tables_dir)
-    t = _tickets(spark, tables_dir).select(
+    t = rules.with_rule_inputs(_tickets(spark, tables_dir)).select(
         norm(F.col("incident_fields.u_resource")).alias("resource"),
         rules.failed_rule(rs).isNull().alias("kept"))
     return (t.groupBy("resource")
