@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskqa.functions.text import is_boilerplate, norm, truncate_at_sentence
+from deskqa.operators.rows import spread
 from deskqa.operators.threads import pack_thread
 
 # Section shares of the context budget.
@@ -43,7 +44,7 @@ def with_ticket_context(df: DataFrame, max_chars: int = DEFAULT_CONTEXT_CHARS,
     b_notes = _budget(max_chars, SHARES["notes"])
 
     cols = list(df.columns)
-    staged = df.withColumns({
+    staged = spread(df).withColumns({
         "_c_res": norm(inc["u_resource"]), "_c_cat": norm(inc["category"]),
         "_c_sub": norm(inc["subcategory"]), "_c_code": norm(inc["close_code"]),
         "_c_ucat": norm(inc["u_user_category"]), "_c_title": norm(inc["short_description"]),

@@ -28,7 +28,7 @@ VERDICT_COLUMNS = ("quality_score", "quality_keep", "quality_reason", "quality_r
 QA_PARSE_COLUMNS = ("qa_parse_ok", "qa_question", "qa_answer", "qa_summary", "qa_tags", "qa_raw")
 
 
-def _one_per_ticket(df: DataFrame, cols) -> DataFrame:
+def one_per_ticket(df: DataFrame, cols) -> DataFrame:
     """Reduce to one row per source_path: the row with the greatest request_id.
 
     ``max_by`` is a partial aggregate, so tickets with many requests are
@@ -41,11 +41,11 @@ def _one_per_ticket(df: DataFrame, cols) -> DataFrame:
 
 
 def per_ticket_verdicts(scored: DataFrame) -> DataFrame:
-    return _one_per_ticket(scored, VERDICT_COLUMNS)
+    return one_per_ticket(scored, VERDICT_COLUMNS)
 
 
 def per_ticket_parses(parsed: DataFrame) -> DataFrame:
-    return _one_per_ticket(parsed, QA_PARSE_COLUMNS)
+    return one_per_ticket(parsed, QA_PARSE_COLUMNS)
 
 
 def ticket_identity(tickets: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskqa.functions.text import norm
+from deskqa.operators.rows import spread
 from deskqa.operators.rules import RULE_INPUT, RuleSet, failed_rule, rule_inputs
 
 INCIDENT_FIELDS = ("number", "sys_id", "opened_at", "closed_at", "state", "active", "priority",
@@ -60,7 +61,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     Errors: ``invalid_utf8``, then ``not_json`` (empty, byte-order mark,
     not exactly one standard JSON value), then ``not_object``.
     """
-    considered = files.where(is_export_file(F.col("path")))
+    considered = spread(files.where(is_export_file(F.col("path"))))
     text = F.col("content").cast("string")
     staged = considered.select("path", "modification_time",
                                F.when(F.is_valid_utf8(text), text).alias("_text"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskqa.functions.text import as_col, clean_comment, is_noise_entry, truncate_at_sentence
+from deskqa.functions.text import as_col, bind, clean_comment, is_noise_entry, truncate_bound
 
 THREADS = ("customer_facing_comments", "internal_work_notes")
 
@@ -68,14 +68,19 @@ def pack_comments(comments: Column, budget: Column | int) -> Column:
 
     def step(acc: Column, c: Column) -> Column:
         room = b - acc["used"] - F.when(acc["i"] < n - 1, F.lit(20)).otherwise(F.lit(0))
-        piece = truncate_at_sentence(c, room)
         stop = F.struct((acc["i"] + 1).alias("i"), acc["used"].alias("used"),
                         F.lit(True).alias("done"), acc["emitted"].alias("emitted"),
                         F.concat(acc["parts"], F.array(_omitted_marker(n - acc["i"]))).alias("parts"))
-        go = F.struct((acc["i"] + 1).alias("i"), (acc["used"] + F.length(piece)).alias("used"),
-                      F.lit(False).alias("done"), (acc["emitted"] + 1).alias("emitted"),
-                      F.concat(acc["parts"], F.array(piece)).alias("parts"))
-        return F.when(acc["done"], acc).otherwise(F.when(room <= 50, stop).otherwise(go))
+
+        def go(piece: Column) -> Column:
+            return F.struct((acc["i"] + 1).alias("i"), (acc["used"] + F.length(piece)).alias("used"),
+                            F.lit(False).alias("done"), (acc["emitted"] + 1).alias("emitted"),
+                            F.concat(acc["parts"], F.array(piece)).alias("parts"))
+
+        def fit(r: Column) -> Column:
+            return F.when(r <= 50, stop).otherwise(bind(truncate_bound(c, r), go))
+
+        return F.when(acc["done"], acc).otherwise(bind(room, fit))
 
     return F.aggregate(comments, init, step,
                        lambda acc: F.struct(F.array_join(acc["parts"], "\n\n").alias("packed"),
