@@ -175,3 +175,28 @@ def doc_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (p.select("path").join(chunks, "path", "left").join(hits, "path", "left")
             .select("path", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                               for c in ("chunks", "hits", "first_hits")]))
+
+
+def refresh_chunk_index(spark: SparkSession, files: DataFrame, index_path: str, out_path: str,
+                        encoder=None) -> DataFrame:
+    """Bring a saved index up to date with the docs tree; write it to ``out_path``.
+
+    Pages newer than their indexed copy, or not in the index, are re-chunked
+    and re-embedded; chunks of unchanged pages are copied as they are; chunks
+    of pages no longer in the tree are dropped.  The result equals a full
+    rebuild while embedding only what changed.
+    """
+    encoder = encoder or _encoder()
+    old = read_chunk_index(spark, index_path, encoder.name)
+    pages_now = files.where(D.is_page_path(F.col("path"))).select("path", "modification_time")
+    indexed = old.groupBy("path").agg(F.max("page_modified").alias("indexed_at"))
+    status = pages_now.join(indexed, "path", "left").select(
+        "path", (F.col("indexed_at").isNull() | (F.col("modification_time") > F.col("indexed_at")))
+        .alias("stale"))
+    unchanged = old.join(status.where(~F.col("stale")).select("path"), "path", "left_semi")
+    changed_files = files.join(status.where(F.col("stale")).select("path"), "path", "left_semi")
+    fresh = build_index_table(spark, changed_files, encoder)
+    cols = ["path", "chunk_no", "url", "page_title", "section_heading", "text", "model",
+            "embedding", "page_modified"]
+    write_chunk_index(unchanged.select(*cols).unionByName(fresh.select(*cols)), out_path)
+    return read_chunk_index(spark, out_path, encoder.name)
