@@ -13,6 +13,7 @@ lower-casing; set entries are normed, lower-cased and blanks dropped.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -102,33 +103,52 @@ class RuleSet:
         )
 
 
+def blocking_problems(rows) -> dict[str, set]:
+    """Problems that stop a rule set from running, per set, from (rule_set,
+    section, list, value) rows: unknown sections, patterns Python's ``re``
+    rejects and malformed dates.  The same checks as
+    :func:`validate_rule_sets`, applied to an already collected rule file."""
+    known = set(KNOWN_LISTS)
+    found: dict[str, set] = {}
+    for rule_set, section, lst, value in rows:
+        problems = found.setdefault(rule_set, set())
+        if (section, lst) not in known:
+            problems.add("unknown_section")
+        if value is None:
+            continue
+        v = _py_norm(value)
+        if (section, lst) == ("auto_generated", "reject_if_short_description_matches") and v \
+                and not is_valid_python_regex(value):
+            problems.add("bad_pattern")
+        if (section, lst) == ("date", "min_opened_date") and v and not _DATE_TEXT.match(v):
+            problems.add("bad_date")
+    return {k: v for k, v in found.items() if v}
+
+
 def load_rule_sets(rule_entries: DataFrame, names=None, skip_invalid: bool = False
                    ) -> list[RuleSet]:
     """Read rule sets from a rule table, in name order.
 
-    The table is validated first (see :func:`validate_rule_sets`).  A named
-    set with blocking problems raises before any ticket is touched; with
-    ``skip_invalid`` such sets are left out instead (used when evaluating
-    every set of a table at once).
+    A rule table is configuration, bounded by ``MAX_RULE_ROWS``; it is
+    collected once and checked before use.  A named set with blocking
+    problems raises before any ticket is touched; with ``skip_invalid``
+    such sets are left out instead (used when evaluating every set of a
+    table at once).
     """
     selected = rule_entries
     if names is not None:
         selected = selected.where(F.col("rule_set").isin(list(names)))
-    blocking = (validate_rule_sets(selected)
-                .where(F.col("problem").isin(*BLOCKING_PROBLEMS))
-                .select("rule_set", "problem").distinct().limit(1000).collect())
-    bad = sorted({r.rule_set for r in blocking})
-    if bad and not skip_invalid:
-        detail = ", ".join(f"{r.rule_set}: {r.problem}" for r in blocking)
-        raise ValueError(f"rule sets with blocking problems: {detail}")
-    if bad:
-        selected = selected.where(~F.col("rule_set").isin(bad))
     rows = selected.select("rule_set", "section", "list", "value").limit(MAX_RULE_ROWS + 1).collect()
     if len(rows) > MAX_RULE_ROWS:
         raise ValueError("rule table is too large to be a rule file")
+    bad = blocking_problems([(r.rule_set, r.section, r.list, r.value) for r in rows])
+    if bad and not skip_invalid:
+        detail = ", ".join(f"{k}: {', '.join(sorted(v))}" for k, v in sorted(bad.items()))
+        raise ValueError(f"rule sets with blocking problems: {detail}")
     by_set: dict[str, list] = {}
     for r in rows:
-        by_set.setdefault(r.rule_set, []).append((r.section, r.list, r.value))
+        if r.rule_set not in bad:
+            by_set.setdefault(r.rule_set, []).append((r.section, r.list, r.value))
     if names is not None:
         for n in names:
             if n not in bad:
@@ -250,6 +270,7 @@ def _valid_python_regex(patterns):
 
 
 _DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DATE_TEXT = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}\Z")
 
 
 def validate_rule_sets(rule_entries: DataFrame) -> DataFrame:
