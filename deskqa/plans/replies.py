@@ -111,3 +111,22 @@ def quality_score_by_resource(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count_if(F.col("quality_keep")).alias("kept"),
         F.avg(F.col("quality_score").cast("double")).alias("mean_score"),
         F.count_if(F.col("quality_reason").isin(*R.PARSE_FAILURES)).alias("parse_failures"))
+
+
+# ---- The same results stated as SQL (DuckDB dialect), used to test the jobs.
+
+EFFECTIVE_REPLY_PER_REQUEST_SQL = """
+SELECT r.request_id, r.source_path, r.stage, r.model, r.attempt, r.generated_text, r.finish_reason,
+       r.received_at, c.deliveries, c.attempts
+FROM (SELECT DISTINCT ON (request_id) * FROM model_replies ORDER BY request_id, attempt DESC) r
+JOIN (SELECT request_id, count(*) AS deliveries, count(DISTINCT attempt) AS attempts
+      FROM model_replies GROUP BY request_id) c USING (request_id)
+"""
+
+RETRIED_REQUESTS_SQL = """
+SELECT request_id, any_value(stage) AS stage, count(*) AS deliveries,
+       count(DISTINCT attempt) AS attempts, count(*) - count(DISTINCT attempt) AS redeliveries,
+       count(DISTINCT generated_text) + max(CASE WHEN generated_text IS NULL THEN 1 ELSE 0 END) > 1
+         AS texts_differ
+FROM model_replies GROUP BY request_id HAVING count(*) > 1
+"""

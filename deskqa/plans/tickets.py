@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskqa.functions.text import REDACTION_RULES, is_boilerplate, norm, redact, truncate_at_sentence
+from deskqa.functions.text import (BOILERPLATE_CLOSE_NOTES, REDACTION_RULES, is_boilerplate, norm,
+                                   redact, truncate_at_sentence)
 from deskqa.operators import records, rules, threads
 from deskqa.operators.context import DEFAULT_CONTEXT_CHARS, build_ticket_context as _context
 from deskqa.operators.context import with_ticket_context
@@ -250,3 +251,91 @@ def approx_distinct_incidents(spark: SparkSession, tables_dir: str) -> DataFrame
     return t.groupBy("resource").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.approx_count_distinct(F.when(F.col("n") != "", F.col("n")), 0.01).alias("incidents"))
+
+
+# ---- The same results stated as SQL (DuckDB dialect), used to test the jobs.
+
+# Python's 29 white-space characters as an RE2 class.
+_SQL_WS = (r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+           r"\x{202f}\x{205f}\x{3000}]")
+
+
+def sql_norm(expr: str) -> str:
+    return f"regexp_replace(coalesce(CAST({expr} AS VARCHAR), ''), '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+
+
+def sql_first_present(a: str, b: str) -> str:
+    return sql_norm(f"CASE WHEN {a} IS NOT NULL AND {a} <> '' THEN {a} ELSE {b} END")
+
+
+def _inc(field: str) -> str:
+    return f"struct_extract(incident_fields, '{field}')"
+
+
+_NUMBER = sql_first_present(_inc("number"), "struct_extract(metadata, 'incident_number')")
+
+NORMALIZED_FIELDS_SQL = ("SELECT source_path, "
+                         + ", ".join(f"{sql_norm(_inc(f))} AS {f}" for f in NORMALIZED_FIELDS)
+                         + " FROM tickets")
+
+TICKETS_FROM_OFFSET_SQL = f"""
+SELECT position, source_path, number FROM (
+  SELECT CAST(row_number() OVER (ORDER BY source_path) - 1 AS BIGINT) AS position, source_path,
+         {sql_norm(_inc('number'))} AS number
+  FROM tickets)
+WHERE position >= 100 AND position < 150
+"""
+
+_SITE_STATES = (f"SELECT DISTINCT lower({sql_norm('value')}) FROM rule_entries WHERE rule_set = 'site' "
+                f"AND section = 'state' AND list = 'allowed' AND value IS NOT NULL "
+                f"AND {sql_norm('value')} <> ''")
+
+ALLOWED_STATE_TICKETS_SQL = f"""
+SELECT source_path, {sql_norm(_inc('state'))} AS state FROM tickets
+WHERE {sql_norm(_inc('state'))} <> '' AND lower({sql_norm(_inc('state'))}) IN ({_SITE_STATES})
+"""
+
+OPENED_SINCE_CUTOFF_SQL = f"""
+WITH c AS (SELECT min({sql_norm('value')}) AS cutoff FROM rule_entries
+           WHERE rule_set = 'site' AND section = 'date' AND list = 'min_opened_date'
+             AND {sql_norm('value')} <> '')
+SELECT source_path, {sql_norm(_inc('opened_at'))} AS opened_at FROM tickets, c
+WHERE c.cutoff IS NULL OR ({sql_norm(_inc('opened_at'))} <> ''
+                           AND {sql_norm(_inc('opened_at'))} >= c.cutoff)
+"""
+
+CURRENT_RECORD_PER_INCIDENT_SQL = f"""
+WITH t AS (SELECT source_path, {_NUMBER} AS n FROM tickets)
+SELECT n AS incident_number, max(source_path) AS source_path, count(*) AS copies
+FROM t WHERE n <> '' GROUP BY n
+UNION ALL
+SELECT '' AS incident_number, source_path, CAST(1 AS BIGINT) AS copies FROM t WHERE n = ''
+"""
+
+FIRST_TICKET_PER_TRACE_SQL = f"""
+WITH t AS (SELECT n, min(source_path) AS sp
+           FROM (SELECT {_NUMBER} AS n, source_path FROM tickets) WHERE n <> '' GROUP BY n)
+SELECT r.trace_id, {sql_norm('r.incident_number')} AS needle, t.sp AS source_path
+FROM trace_requests r LEFT JOIN t
+  ON t.n = {sql_norm('r.incident_number')} AND {sql_norm('r.incident_number')} <> ''
+"""
+
+TICKET_SUMMARY_SQL = f"""
+SELECT {sql_norm('source_path')} AS source_path, {_NUMBER} AS incident_number,
+       {sql_first_present(_inc('sys_id'), "struct_extract(metadata, 'sys_id')")} AS sys_id,
+       {", ".join(f"{sql_norm(_inc(f))} AS {f}" for f in records.FLAT_FIELDS)},
+       array_to_string(list_filter(list_transform(coalesce(rejection_reasons, []),
+                                                  lambda x: {sql_norm('x')}), lambda x: x <> ''), ',')
+         AS rejection_reasons
+FROM tickets
+"""
+
+_BOILERPLATE_SQL_RE = "(?i)^(?:" + "|".join(
+    p.lstrip("^").rstrip("$") + ("" if "comment:" in p else "$") for p in BOILERPLATE_CLOSE_NOTES) + ")"
+
+BOILERPLATE_CLOSE_NOTES_SQL = f"""
+SELECT source_path, {sql_norm(_inc('close_notes'))} AS close_notes,
+       {sql_norm(_inc('close_notes'))} <> ''
+       AND regexp_matches({sql_norm(_inc('close_notes'))}, '{_BOILERPLATE_SQL_RE}') AS boilerplate
+FROM tickets
+"""
