@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskqa.session import ensure_importable
+
 # ---------------------------------------------------------------- encoders
 
 
@@ -81,6 +83,7 @@ _WORKER_CACHE: dict = {}
 def embed(df: DataFrame, text_col: str, encoder, batch_size: int = 64, out: str = "embedding",
           element_type: str = "float") -> DataFrame:
     """Add a unit-length vector of ``text_col`` (null text is encoded as '')."""
+    ensure_importable(df.sparkSession)
     bs = batch_size
 
     @F.pandas_udf(f"array<{element_type}>")
@@ -205,6 +208,7 @@ def generate(df: DataFrame, backend, batch_size: int = 16, concurrency: int | No
     ``response_schema``.  ``concurrency`` sets the number of parallel
     backend clients (tasks); by default the input partitioning is used.
     """
+    ensure_importable(df.sparkSession)
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.StringType())])
     bs = batch_size
 

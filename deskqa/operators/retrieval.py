@@ -32,6 +32,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskqa.session import ensure_importable
+
 # Bytes of chunk vectors that may be replicated to every task.
 BROADCAST_MAX_BYTES = 512 * 1024 * 1024
 # Scores evaluated per NumPy product (query rows x chunk columns).
@@ -92,6 +94,7 @@ def _rank(cands: DataFrame, k: int) -> DataFrame:
 def top_k_broadcast(queries: DataFrame, chunk_rows, k: int) -> DataFrame:
     """Queries (qid, vec) against an in-memory chunk list of (path, chunk_no, vec)."""
     spark = queries.sparkSession
+    ensure_importable(spark)
     paths = [r[0] for r in chunk_rows]
     nos = [int(r[1]) for r in chunk_rows]
     mat = _matrix([r[2] for r in chunk_rows])
@@ -114,6 +117,7 @@ def top_k_blocked(queries: DataFrame, chunks: DataFrame, k: int, query_block_row
     ``queries`` has (qid, vec), ``chunks`` (path, chunk_no, vec).  With
     ``key``, both sides carry that column and only equal keys meet.
     """
+    ensure_importable(queries.sparkSession)
     nq = queries.count()
     nc = chunks.count()
     qb = max(1, math.ceil(nq / query_block_rows))

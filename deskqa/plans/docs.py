@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskqa.functions.text import norm
 from deskqa.operators import docs as D
-from deskqa.operators.models import LetterCountEncoder, embed
+from deskqa.operators.models import LetterCountEncoder, embed, stage
 from deskqa.operators.retrieval import approx_top_k, top_k
 from deskqa.session import scratch_path
 from deskqa.sources.index import read_chunk_index, write_chunk_index
@@ -78,7 +78,9 @@ def embed_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _hits(spark, tables_dir, approximate=False) -> DataFrame:
-    chunks = chunk_vectors(chunk_pages(spark, tables_dir))
+    # Chunk vectors are read more than once (size check, then the search),
+    # so the encoder's output is staged instead of recomputed.
+    chunks = stage(chunk_vectors(chunk_pages(spark, tables_dir)), scratch_path(spark, "chunk-vectors"))
     queries = ticket_queries(read_table(spark, tables_dir, "tickets"))
     fn = approx_top_k if approximate else top_k
     return fn(queries, chunks, TOP_K).select(

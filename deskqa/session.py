@@ -64,11 +64,12 @@ def ensure_importable(spark: SparkSession) -> None:
 
     pkg_dir = os.path.dirname(os.path.abspath(deskqa.__file__))
     parent = os.path.dirname(pkg_dir)
-    if parent in os.environ.get("PYTHONPATH", ""):
-        return
     conf_key = "deskqa.shipped"
     if spark.conf.get(conf_key, "false") == "true":
         return
+    if not os.path.isdir(pkg_dir):
+        # Already running from a shipped archive.
+        return
     import shutil
     import tempfile
 
