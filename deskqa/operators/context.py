@@ -34,8 +34,12 @@ def _budget(max_chars: int, share: float) -> int:
 
 def with_ticket_context(df: DataFrame, max_chars: int = DEFAULT_CONTEXT_CHARS,
                         out: str = "ticket_context", incident: str = "incident_fields",
-                        discussions: str = "discussions") -> DataFrame:
-    """Add the model context column ``out`` built from the ticket structs."""
+                        discussions: str = "discussions", keep_sections: bool = False) -> DataFrame:
+    """Add the model context column ``out`` built from the ticket structs.
+
+    With ``keep_sections`` the per-section texts and budgets are kept as a
+    ``sections`` array of (name, text, budget) structs, for budget tuning.
+    """
     inc = F.col(incident)
     b_meta = _budget(max_chars, SHARES["metadata"])
     b_prob = _budget(max_chars, SHARES["problem"])
@@ -99,7 +103,18 @@ def with_ticket_context(df: DataFrame, max_chars: int = DEFAULT_CONTEXT_CHARS,
         section("_c_comments", "\nComments:\n"),
         section("_c_worknotes", "\nWork Notes:\n"),
     ))
-    return staged.select(*cols, truncate_at_sentence("_c_joined", max_chars).alias(out))
+    extra_cols = []
+    if keep_sections:
+        def sec(name, col, budget):
+            return F.struct(F.lit(name).alias("name"), F.col(col).alias("text"),
+                            budget.cast("int").alias("budget"))
+
+        extra_cols.append(F.array(
+            sec("metadata", "_c_meta", F.lit(b_meta)), sec("problem", "_c_problem", F.lit(b_prob)),
+            sec("resolution", "_c_resolution", F.lit(b_res)),
+            sec("comments", "_c_comments", F.lit(b_com) + extra),
+            sec("work_notes", "_c_worknotes", F.lit(b_notes) + extra)).alias("sections"))
+    return staged.select(*cols, truncate_at_sentence("_c_joined", max_chars).alias(out), *extra_cols)
 
 
 def build_ticket_context(tickets: DataFrame, max_chars: int = 2000,

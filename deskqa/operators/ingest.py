@@ -45,14 +45,18 @@ def with_parsed_document(df: DataFrame, text: str, value: str = "obj", error: st
     staged = df.withColumn(elements, F.try_variant_get(
         F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]"))), "$", "array<variant>"))
     single = F.coalesce(F.size(elements) == 2, F.lit(False))
+    staged = staged.withColumn(f"{prefix}_single", single)
     staged = staged.withColumn(f"{prefix}_value", F.when(single, F.get(F.col(elements), 0)))
     staged = staged.withColumn(f"{prefix}_kind", F.schema_of_variant(f"{prefix}_value"))
-    err = (F.when(t.isNull() | (t == "") | t.startswith(BOM) | F.col(f"{prefix}_value").isNull(),
+    # A JSON null element comes back as a missing value, so "is it one JSON
+    # value" is read from the wrapper's size, not from the value.
+    err = (F.when(t.isNull() | (t == "") | t.startswith(BOM) | ~F.col(f"{prefix}_single"),
                   F.lit("not_json"))
-           .when(~F.col(f"{prefix}_kind").startswith("OBJECT"), F.lit("not_object")))
+           .when(F.coalesce(~F.col(f"{prefix}_kind").startswith("OBJECT"), F.lit(True)),
+                 F.lit("not_object")))
     staged = staged.withColumn(error, err)
     return (staged.withColumn(value, F.when(F.col(error).isNull(), F.col(f"{prefix}_value")))
-            .drop(elements, f"{prefix}_value", f"{prefix}_kind"))
+            .drop(elements, f"{prefix}_single", f"{prefix}_value", f"{prefix}_kind"))
 
 
 def parse_files(files: DataFrame) -> DataFrame:

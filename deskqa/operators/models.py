@@ -126,25 +126,30 @@ class EndpointBackend:
         with urllib.request.urlopen(req, timeout=self.timeout) as resp:
             return json.loads(resp.read().decode("utf-8"))
 
-    def complete(self, requests) -> list:
-        texts = []
-        for r in requests:
-            payload = {
-                "model": self.name,
-                "messages": [{"role": m["role"], "content": m["content"]} for m in r["messages"]],
-                "temperature": float(r["temperature"]),
-                "max_tokens": int(r["max_tokens"]),
+    def _one(self, r):
+        payload = {
+            "model": self.name,
+            "messages": [{"role": m["role"], "content": m["content"]} for m in r["messages"]],
+            "temperature": float(r["temperature"]),
+            "max_tokens": int(r["max_tokens"]),
+        }
+        if r.get("response_schema"):
+            payload["response_format"] = {
+                "type": "json_schema",
+                "json_schema": {"name": self.schema_name, "schema": json.loads(r["response_schema"])},
             }
-            if r.get("response_schema"):
-                payload["response_format"] = {
-                    "type": "json_schema",
-                    "json_schema": {"name": self.schema_name,
-                                    "schema": json.loads(r["response_schema"])},
-                }
-            body = self._post(f"{self.base_url}/v1/chat/completions", payload)
-            choices = (body or {}).get("choices") or []
-            texts.append(((choices[0] or {}).get("message") or {}).get("content") if choices else None)
-        return texts
+        body = self._post(f"{self.base_url}/v1/chat/completions", payload)
+        choices = (body or {}).get("choices") or []
+        return ((choices[0] or {}).get("message") or {}).get("content") if choices else None
+
+    def complete(self, requests) -> list:
+        """One reply per request; a batch is sent concurrently and answered in order."""
+        if len(requests) <= 1:
+            return [self._one(r) for r in requests]
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=len(requests)) as pool:
+            return list(pool.map(self._one, requests))
 
 
 def _ticket_text(request) -> str:

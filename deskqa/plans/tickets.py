@@ -339,3 +339,25 @@ SELECT source_path, {sql_norm(_inc('close_notes'))} AS close_notes,
        AND regexp_matches({sql_norm(_inc('close_notes'))}, '{_BOILERPLATE_SQL_RE}') AS boilerplate
 FROM tickets
 """
+
+
+def context_section_usage(spark: SparkSession, tables_dir: str,
+                          max_chars: int = DEFAULT_CONTEXT_CHARS) -> DataFrame:
+    """Per context section: how often it is present and how much of its budget it uses.
+
+    For tuning the section shares: tickets, present (non-empty section),
+    mean and p90 of used characters, and how often the text fills its
+    budget (it was cut, or packing stopped early).
+    """
+    t = _tickets(spark, tables_dir).select("source_path", "incident_fields", "discussions")
+    ctx = with_ticket_context(t, max_chars, keep_sections=True)
+    s = ctx.select(F.explode("sections").alias("s")).select(
+        F.col("s.name").alias("section"), F.length("s.text").alias("used"),
+        F.col("s.budget").alias("budget"))
+    return s.groupBy("section").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(F.col("used") > 0).alias("present"),
+        F.avg("used").alias("mean_used"),
+        F.percentile_approx("used", 0.9, 10000).alias("p90_used"),
+        F.avg("budget").alias("mean_budget"),
+        F.count_if(F.col("used") >= F.col("budget") * 0.95).alias("near_budget"))

@@ -118,3 +118,15 @@ def test_duplicates_and_merge(spark, tables, file_rows):
     merged = jobs.upsert_ticket_shards(spark, tables).collect()
     numbers = [r.incident_number for r in merged if r.incident_number]
     assert len(numbers) == len(set(numbers))
+
+
+def test_document_classification(spark):
+    from deskqa.operators.ingest import with_parsed_document
+
+    cases = {"null": "not_object", "[1]": "not_object", '"x"': "not_object", "1": "not_object",
+             "true": "not_object", "": "not_json", "  ": "not_json", '{"a":1} x': "not_json",
+             '{"a":': "not_json", "﻿{}": "not_json", '{"a":1}': None, ' {"a": null} ': None,
+             '{"a": NaN}': "not_json"}
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r.t: r.error for r in with_parsed_document(df, "t").collect()}
+    assert got == cases
