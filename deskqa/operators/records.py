@@ -211,14 +211,18 @@ def lookup_tickets(tickets: DataFrame, needles: DataFrame, needle_col: str = "in
                    key: str = "trace_id") -> DataFrame:
     """For each request, the ticket with the smallest path carrying its number.
 
-    The ticket side is reduced to (number, min path) with a partial
-    aggregation before the join, so a number that repeats many times is
-    combined map-side and never gathered into one task.
+    The ticket side is first cut to the requested numbers with a semi-join
+    (the request list is broadcast when its size is proven small), then
+    reduced to (number, min path) with a partial aggregation, so a number
+    that repeats many times is combined map-side.
     """
-    first = (tickets.select(incident_number().alias("n"), "source_path")
-             .where(F.col("n") != "")
-             .groupBy("n").agg(F.min("source_path").alias("source_path")))
+    from deskqa.operators.joins import broadcast_if_small
+
     req = needles.select(key, norm(F.col(needle_col)).alias("needle"))
+    wanted = req.select(F.col("needle").alias("n")).where(F.col("n") != "").distinct()
+    numbered = tickets.select(incident_number().alias("n"), "source_path").where(F.col("n") != "")
+    first = (numbered.join(broadcast_if_small(wanted, needles), "n", "left_semi")
+             .groupBy("n").agg(F.min("source_path").alias("source_path")))
     return (req.join(first, (req["needle"] == first["n"]) & (req["needle"] != ""), "left")
             .select(key, "needle", "source_path"))
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from deskqa.operators import dataset as D
 from deskqa.operators import replies as R
 from deskqa.operators.context import with_ticket_context
-from deskqa.operators.models import LetterCountEncoder, StandInGrader, StandInWriter, embed, generate
+from deskqa.operators.models import (LetterCountEncoder, StandInGrader, StandInWriter, embed, generate,
+                                     stage)
 from deskqa.operators.prompts import CONTEXT_CHARS, QA_PARAMS, QUALITY_PARAMS, StageParams
 from deskqa.operators.prompts import qa_requests as build_qa_requests
 from deskqa.operators.prompts import quality_requests as build_quality_requests
@@ -214,15 +215,26 @@ def generate_qa_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trace_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chosen tickets through retrieval, both stages and parsing, unredacted."""
+    """Chosen tickets through retrieval, both stages and parsing, unredacted.
+
+    Only the traced tickets are retrieved for and scored: the ticket and
+    reply tables are cut to them with semi-joins first.
+    """
     tickets = read_table(spark, tables_dir, "tickets")
     requests = read_table(spark, tables_dir, "trace_requests")
     replies = read_table(spark, tables_dir, "model_replies")
     found = lookup_tickets(tickets, requests).join(
         requests.select("trace_id", "force_qa"), "trace_id")
-    docs = docs_plans.attach_docs_context(spark, tables_dir).select("source_path", "docs_chunks")
-    verdicts = D.per_ticket_verdicts(R.score_quality_replies(replies))
-    parses = D.per_ticket_parses(R.parse_qa_replies(replies))
+    chosen = found.select("source_path").where(F.col("source_path").isNotNull()).distinct()
+    traced = tickets.join(chosen, "source_path", "left_semi")
+    chunks = docs_plans.chunk_pages(spark, tables_dir)
+    vectors = stage(docs_plans.chunk_vectors(chunks), scratch_path(spark, "chunk-vectors"))
+    hits = top_k(docs_plans.ticket_queries(traced), vectors, docs_plans.TOP_K).select(
+        F.col("qid").alias("source_path"), F.col("rank").cast("int").alias("rank"), "path", "chunk_no")
+    docs = docs_plans.docs_context(traced, hits, chunks).select("source_path", "docs_chunks")
+    mine = replies.join(chosen, "source_path", "left_semi")
+    verdicts = D.per_ticket_verdicts(R.score_quality_replies(mine))
+    parses = D.per_ticket_parses(R.parse_qa_replies(mine))
     j = (found.join(docs, "source_path", "left").join(verdicts, "source_path", "left")
          .join(parses, "source_path", "left"))
     has = F.col("source_path").isNotNull()

@@ -87,3 +87,21 @@ def test_stand_in_encoder_is_unit_length():
     norms = (vecs * vecs).sum(axis=1) ** 0.5
     assert abs(norms[0] - 1) < 1e-9 and norms[1] == 0 and norms[2] == 0
     assert abs(norms[3] - 1) < 1e-9
+
+
+def test_trace_matches_full_jobs(spark, tables):
+    from deskqa.plans import docs as docs_jobs
+    from deskqa.plans import replies as reply_jobs
+
+    traces = G.trace_tickets(spark, tables).collect()
+    assert len(traces) == read_table(spark, tables, "trace_requests").count()
+    ctx = {r.source_path: list(r.docs_chunks) for r in docs_jobs.attach_docs_context(spark, tables).collect()}
+    scores = {r.source_path: r for r in reply_jobs.score_quality_replies(spark, tables).collect()}
+    for t in traces:
+        if t.source_path is None:
+            assert t.quality_score is None and t.qa_ran is None
+            continue
+        assert list(t.docs_chunks) == ctx[t.source_path]
+        s = scores.get(t.source_path)
+        assert t.quality_score == (s.quality_score if s else 0)
+        assert (t.qa_question is None) == (not t.qa_ran)

@@ -125,7 +125,7 @@ def test_document_classification(spark):
 
     cases = {"null": "not_object", "[1]": "not_object", '"x"': "not_object", "1": "not_object",
              "true": "not_object", "": "not_json", "  ": "not_json", '{"a":1} x': "not_json",
-             '{"a":': "not_json", "﻿{}": "not_json", '{"a":1}': None, ' {"a": null} ': None,
+             '{"a":': "not_json", "\ufeff{}": "not_json", '{"a":1}': None, ' {"a": null} ': None,
              '{"a": NaN}': "not_json"}
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r.t: r.error for r in with_parsed_document(df, "t").collect()}
