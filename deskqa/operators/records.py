@@ -240,3 +240,55 @@ def dedupe_reexported(tickets: DataFrame) -> DataFrame:
                 .agg(F.max("source_path").alias("source_path"), F.count(F.lit(1)).alias("copies")))
     blank = t.where(F.col("incident_number") == "").withColumn("copies", F.lit(1).cast("bigint"))
     return numbered.select("incident_number", "source_path", "copies").unionByName(blank)
+
+
+# Attributes shown in a ticket's detail view, top-level values first.
+DETAIL_ATTRIBUTES = ("incident_number", "number", "sys_id", "state", "active", "opened_at",
+                     "closed_at", "priority", "assignment_group", "assigned_to", "sys_created_by",
+                     "contact_type", "category", "subcategory", "u_resource", "close_code",
+                     "source_path")
+DETAIL_TEXTS = ("short_description", "description", "close_notes")
+
+
+def ticket_details(tickets: DataFrame) -> DataFrame:
+    """The detail view of each ticket, one column per shown field.
+
+    Attributes take the top-level value when it is non-empty, else the
+    ``incident_fields`` one, as stored ('' when neither is set).  The three
+    text fields prefer the nested value and are normed.  Both threads are
+    their non-blank entry texts, normed, in stored order, joined by blank
+    lines, without noise removal or cleaning.
+    """
+    cols = set(tickets.columns)
+    nested = "incident_fields" in cols
+    inner = ({f.name for f in tickets.schema["incident_fields"].dataType.fields}
+             if nested else set())
+
+    def attribute(name):
+        options = ([F.col(name).cast("string")] if name in cols else []) + (
+            [F.col("incident_fields")[name]] if name in inner else [])
+        chosen = F.lit(None).cast("string")
+        for v in reversed(options):
+            chosen = F.when(v.isNotNull() & (v != ""), v).otherwise(chosen)
+        return F.coalesce(chosen, F.lit(""))
+
+    def text(name):
+        options = ([F.col("incident_fields")[name]] if name in inner else []) + (
+            [F.col(name)] if name in cols else [])
+        chosen = F.lit(None).cast("string")
+        for v in reversed(options):
+            chosen = F.when(v.isNotNull() & (v != ""), v).otherwise(chosen)
+        return norm(chosen)
+
+    def thread(name):
+        if "discussions" not in cols:
+            return F.lit("")
+        entries = F.coalesce(F.col("discussions")[name], F.array())
+        texts = F.transform(F.filter(entries, lambda e: e.isNotNull()), lambda e: norm(e["text"]))
+        return F.array_join(F.filter(texts, lambda t: t != ""), "\n\n")
+
+    return tickets.select(
+        *[attribute(a).alias(a) for a in DETAIL_ATTRIBUTES],
+        *[text(t).alias(t) for t in DETAIL_TEXTS],
+        thread("customer_facing_comments").alias("customer_facing_comments"),
+        thread("internal_work_notes").alias("internal_work_notes"))

@@ -202,3 +202,15 @@ def refresh_chunk_index(spark: SparkSession, files: DataFrame, index_path: str,
             "embedding", "page_modified"]
     write_chunk_index(unchanged.select(*cols).unionByName(fresh.select(*cols)), out_path)
     return read_chunk_index(spark, out_path, encoder.name)
+
+
+def index_docs_tree(spark: SparkSession, docs_root: str, out: str, encoder=None) -> DataFrame:
+    """Build and save the chunk index of a Markdown docs folder."""
+    from deskqa.sources.files import read_docs_tree
+
+    encoder = encoder or _encoder()
+    write_chunk_index(build_index_table(spark, read_docs_tree(spark, docs_root), encoder), out)
+    saved = read_chunk_index(spark, out, encoder.name)
+    if saved.limit(1).count() == 0:
+        raise ValueError("the documentation tree produced no chunks")
+    return saved

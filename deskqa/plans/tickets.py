@@ -199,6 +199,11 @@ def ticket_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.ticket_summaries(_tickets(spark, tables_dir))
 
 
+def ticket_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detail view of every ticket: attributes, text fields and threads."""
+    return records.ticket_details(_tickets(spark, tables_dir))
+
+
 # A saved browser query: free terms and (field, value) filters.
 EXAMPLE_SEARCH_TERMS = ("job", "fails")
 EXAMPLE_SEARCH_FILTERS = (("resource", "halcyon"),)
