@@ -82,9 +82,15 @@ def pack_comments(comments: Column, budget: Column | int) -> Column:
 
         return F.when(acc["done"], acc).otherwise(bind(room, fit))
 
-    return F.aggregate(comments, init, step,
-                       lambda acc: F.struct(F.array_join(acc["parts"], "\n\n").alias("packed"),
-                                            acc["emitted"].alias("emitted")))
+    folded = F.aggregate(comments, init, step,
+                         lambda acc: F.struct(F.array_join(acc["parts"], "\n\n").alias("packed"),
+                                              acc["emitted"].alias("emitted")))
+    # When everything fits with the 20-character reserve and more than 50
+    # characters of room to spare at every step (total + 70 < budget), no
+    # comment is cut and no marker is added: skip the fold.
+    total = F.aggregate(comments, F.lit(0), lambda acc, c: acc + F.length(c))
+    fits = F.struct(F.array_join(comments, "\n\n").alias("packed"), n.alias("emitted"))
+    return F.when(total + F.lit(70) < b, fits).otherwise(folded)
 
 
 def pack_thread(thread: Column | str, budget: Column | int) -> Column:
