@@ -101,9 +101,10 @@ def staged_replies(requests: DataFrame, source, stage_path: str, waves: int = 4)
     # Pending requests are computed once and written beside the stage, so
     # the waves below read them instead of re-deriving every request.
     pending_path = f"{stage_path.rstrip('/')}_pending/{uuid.uuid4().hex}"
-    todo.withColumn("_wave", F.pmod(F.xxhash64("source_path"), F.lit(waves))) \
-        .write.partitionBy("_wave").parquet(pending_path)
-    pending = spark.read.parquet(pending_path)
+    waved = todo.withColumn("_wave", F.pmod(F.xxhash64("source_path"), F.lit(waves)).cast("int"))
+    waved.write.partitionBy("_wave").parquet(pending_path)
+    # Read with the known schema: nothing may be pending (an empty folder).
+    pending = spark.read.schema(waved.schema).parquet(pending_path)
     for wave in range(waves):
         batch = pending.where(F.col("_wave") == wave).drop("_wave")
         source(batch).select("source_path", "generated_text").write.mode("append").parquet(stage_path)
