@@ -125,3 +125,23 @@ def test_written_results(spark, tables):
     assert counts["accepted"][1] == 14 and counts["rejected"][1] == 4
     review = ds.review_results(spark, tables)
     assert review.columns == ["source_path", "incident_number", "qa_question", "qa_answer", "qa_tags"]
+
+
+def test_to_qa_records(spark, tables, reply_rows):
+    tickets = {t["source_path"]: t for t in rows_of(tables, "tickets")}
+    quality = {r["source_path"]: r for r in effective(reply_rows, "quality").values()}
+    expected = {}
+    for r in effective(reply_rows, "qa").values():
+        ok, q, a, s, tags, _ = plain.qa(r["generated_text"])
+        sp = r["source_path"]
+        if not (ok and q and a) or sp not in tickets:
+            continue
+        inc = tickets[sp]["incident_fields"] or {}
+        reason = plain.quality(quality[sp]["generated_text"])[2] if sp in quality else ""
+        expected[sp] = (plain.number(tickets[sp]), plain.norm(inc.get("state")),
+                        plain.redact(plain.norm(inc.get("short_description"))),
+                        plain.redact(q), plain.redact(a), plain.redact(s), tags, plain.redact(reason))
+    got = {r.source_path: (r.incident_number, r.state, r.short_description, r.qa_question,
+                           r.qa_answer, r.qa_summary, list(r.qa_tags), r.quality_reason)
+           for r in ds.to_qa_records(spark, tables).collect()}
+    assert got == expected
