@@ -23,8 +23,7 @@ def test_pages(spark, tables, page_rows):
     want = {p["path"]: p["text"] for p in page_rows}
     assert set(got) == set(want)
     for path, text in want.items():
-        if "�" not in text:
-            assert got[path] == text, path
+        assert got[path] == text, path
         assert "\r" not in got[path]
 
 
@@ -32,17 +31,14 @@ def test_strip_and_metadata(spark, tables, page_rows):
     plain_text = {r.path: r.plain for r in jobs.strip_markdown(spark, tables).collect()}
     meta = {r.path: (r.title, r.url) for r in jobs.page_metadata(spark, tables).collect()}
     for p in page_rows:
-        if "�" in p["text"]:
-            continue
         assert plain_text[p["path"]] == plain.strip_markdown(p["text"]), p["path"]
         assert meta[p["path"]] == (plain.title(p["text"]), plain.url(p["path"]))
 
 
 def test_chunks(spark, tables, page_rows, chunk_rows):
     got = {(r.path, r.chunk_no): r.asDict() for r in jobs.chunk_pages(spark, tables).collect()}
-    clean_paths = {p["path"] for p in page_rows if "�" not in p["text"]}
-    want = {(c["path"], c["chunk_no"]): c for c in chunk_rows if c["path"] in clean_paths}
-    assert {k for k in got if k[0] in clean_paths} == set(want)
+    want = {(c["path"], c["chunk_no"]): c for c in chunk_rows}
+    assert set(got) == set(want)
     for k, c in want.items():
         assert got[k] == c, k
 
