@@ -8,7 +8,6 @@ import pytest
 
 import plain
 from conftest import rows_of
-from deskqa.operators.rules import load_rule_sets
 from deskqa.plans import ingest as jobs
 from deskqa.sources.shards import read_ticket_shards, write_ticket_shards
 from deskqa.sources.tables import read_table
