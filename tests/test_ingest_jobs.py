@@ -129,3 +129,34 @@ def test_document_classification(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r.t: r.error for r in with_parsed_document(df, "t").collect()}
     assert got == cases
+
+
+def test_atomic_merge_replaces_and_keeps_previous(spark, tables):
+    path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "table")
+    first = spark.createDataFrame([("A", "a/1", "{}")], "incident_number string, source_path string, record string")
+    jobs.write_table_atomically(first, path)
+    second = spark.createDataFrame([("B", "b/1", "{}")], "incident_number string, source_path string, record string")
+    jobs.write_table_atomically(second, path)
+    assert [r.incident_number for r in spark.read.parquet(path).collect()] == ["B"]
+    assert any(n.startswith("table.previous-") for n in os.listdir(os.path.dirname(path)))
+    merged = jobs.upsert_ticket_shards(spark, tables).collect()
+    assert all(r.origin in ("existing", "update") for r in merged)
+
+
+def test_merge_prefers_updates(spark, tables):
+    target = [(plain.number(t), t["source_path"]) for t in rows_of(tables, "tickets")]
+    updates = [(r.incident_number or "", r.path) for r in jobs.ingest_ticket_exports(spark, tables).collect()
+               if r.outcome == "written"]
+    expected = set()
+    best = {}
+    for side, rows in ((0, target), (1, updates)):
+        for n, path in rows:
+            if not n:
+                expected.add((n, path, "update" if side else "existing"))
+                continue
+            cur = best.get(n)
+            if cur is None or (side, path) > (cur[0], cur[1]):
+                best[n] = (side, path)
+    expected |= {(n, p, "update" if side else "existing") for n, (side, p) in best.items()}
+    got = {(r.incident_number, r.source_path, r.origin) for r in jobs.upsert_ticket_shards(spark, tables).collect()}
+    assert got == expected
