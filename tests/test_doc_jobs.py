@@ -90,3 +90,28 @@ def test_index_roundtrip(spark, tables, chunk_rows):
     total_hits = jobs.top_k_chunks(spark, tables).count()
     assert sum(r.hits for r in counts) == total_hits
     assert all(r.first_hits <= r.hits for r in counts)
+
+
+def test_index_model_check_and_missing_index(spark, tables):
+    import tempfile
+
+    from deskqa.operators.models import LetterCountEncoder
+    from deskqa.sources.index import read_chunk_index
+
+    path = tempfile.mkdtemp(prefix="index-") + "/idx"
+    jobs.build_docs_index(spark, tables, path)
+    assert read_chunk_index(spark, path, LetterCountEncoder.name).count() > 0
+    with pytest.raises(ValueError):
+        read_chunk_index(spark, path, "another-model")
+    missing = read_chunk_index(spark, path + "-absent", LetterCountEncoder.name)
+    assert missing.count() == 0
+    tickets = read_table_for(spark, tables)
+    ctx = jobs.docs_context(tickets, spark.createDataFrame(
+        [], "source_path string, rank int, path string, chunk_no int"), missing)
+    assert {(r.docs_context, tuple(r.docs_chunks)) for r in ctx.collect()} == {("", ())}
+
+
+def read_table_for(spark, tables):
+    from deskqa.sources.tables import read_table
+
+    return read_table(spark, tables, "tickets")

@@ -160,3 +160,17 @@ def test_merge_prefers_updates(spark, tables):
     expected |= {(n, p, "update" if side else "existing") for n, (side, p) in best.items()}
     got = {(r.incident_number, r.source_path, r.origin) for r in jobs.upsert_ticket_shards(spark, tables).collect()}
     assert got == expected
+
+
+def test_strict_shard_read_fails_on_bad_line(spark, tables):
+    out = tempfile.mkdtemp(prefix="strict-")
+    lines = spark.createDataFrame([('{"source_path": "a"}',), ("[1]",)], "record string")
+    write_ticket_shards(lines, os.path.join(out, "s"))
+    assert len(read_ticket_shards(spark, [os.path.join(out, "s")]).collect()) == 1
+    with pytest.raises(Exception):
+        read_ticket_shards(spark, [os.path.join(out, "s")], strict=True).collect()
+    other = os.path.join(out, "notes.txt")
+    with open(other, "w") as fh:
+        fh.write("{}\n")
+    with pytest.raises(ValueError):
+        read_ticket_shards(spark, [other])
