@@ -164,7 +164,7 @@ def split_by_quality(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
             keep_rows(scored, lambda r: ~r["quality_keep"]))
 
 
-# Reply-contract limits, in code points, that parsing does not recheck.
+# Reply-schema limits, in code points, that parsing does not recheck.
 QA_LIMITS = {"question": (1, 800), "answer": (1, 6400), "summary": (1, 400), "tags": (1, 8)}
 
 

@@ -133,6 +133,7 @@ def test_document_classification(spark):
 
 def test_atomic_merge_replaces_and_keeps_previous(spark, tables):
     path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "table")
+    # Two one-row tables made up for the test.
     first = spark.createDataFrame([("A", "a/1", "{}")], "incident_number string, source_path string, record string")
     jobs.write_table_atomically(first, path)
     second = spark.createDataFrame([("B", "b/1", "{}")], "incident_number string, source_path string, record string")
@@ -164,6 +165,7 @@ def test_merge_prefers_updates(spark, tables):
 
 def test_strict_shard_read_fails_on_bad_line(spark, tables):
     out = tempfile.mkdtemp(prefix="strict-")
+    # Two shard lines made up for the test: one object and one non-object.
     lines = spark.createDataFrame([('{"source_path": "a"}',), ("[1]",)], "record string")
     write_ticket_shards(lines, os.path.join(out, "s"))
     assert len(read_ticket_shards(spark, [os.path.join(out, "s")]).collect()) == 1
