@@ -131,9 +131,11 @@ def top_k_blocked(queries: DataFrame, chunks: DataFrame, k: int, query_block_row
          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
 
     def block(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        res = _local_topk(qpdf["qid"].tolist(), _matrix(qpdf["vec"]), cpdf["path"].tolist(),
-                          cpdf["chunk_no"].tolist(), _matrix(cpdf["vec"]), k)
-        return pd.DataFrame(dict(zip(("qid", "path", "chunk_no", "score"), res)))
+        q, p, c, sc = _local_topk(qpdf["qid"].tolist(), _matrix(qpdf["vec"]), cpdf["path"].tolist(),
+                                  cpdf["chunk_no"].tolist(), _matrix(cpdf["vec"]), k)
+        return pd.DataFrame({"qid": pd.Series(q, dtype=object), "path": pd.Series(p, dtype=object),
+                             "chunk_no": pd.Series(c, dtype="int32"),
+                             "score": pd.Series(sc, dtype="float64")})
 
     groups = kcol + ["qb", "cb"]
     cands = q.groupBy(*groups).cogroup(c.groupBy(*groups)).applyInPandas(block, HIT_SCHEMA)
@@ -217,4 +219,11 @@ def approx_top_k(queries: DataFrame, chunks: DataFrame, k: int = 3, n_probe: int
     c = chunks.withColumn("cluster", nearest_one("vec"))
     q = queries.withColumn("cluster", F.explode(nearest("vec")))
     # A chunk lives in one cluster, so the per-query merge sees no repeats.
-    return top_k_blocked(q, c, k, key="cluster")
+    hits = top_k_blocked(q, c, k, key="cluster")
+    # Queries whose probed lists held fewer than min(k, chunks) chunks are
+    # answered exactly instead, so every query gets its full hit list.
+    full = hits.groupBy("qid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min(k, n))
+    short = queries.join(full.select("qid"), "qid", "left_anti")
+    if short.limit(1).count() == 0:
+        return hits
+    return hits.unionByName(top_k_blocked(short, chunks, k))

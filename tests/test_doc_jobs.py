@@ -115,3 +115,17 @@ def read_table_for(spark, tables):
     from deskqa.sources.tables import read_table
 
     return read_table(spark, tables, "tickets")
+
+
+def test_blocked_and_broadcast_paths_agree(spark, tables):
+    from deskqa.operators.retrieval import top_k, top_k_blocked
+
+    chunks = jobs.chunk_vectors(jobs.chunk_pages(spark, tables))
+    queries = jobs.ticket_queries(read_table_for(spark, tables))
+    wide = {(r.qid, r.rank, r.path, r.chunk_no) for r in top_k(queries, chunks, 3).collect()}
+    forced = {(r.qid, r.rank, r.path, r.chunk_no)
+              for r in top_k(queries, chunks, 3, max_broadcast_bytes=0).collect()}
+    small_blocks = {(r.qid, r.rank, r.path, r.chunk_no)
+                    for r in top_k_blocked(queries, chunks, 3, query_block_rows=7,
+                                           chunk_block_rows=11).collect()}
+    assert wide == forced == small_blocks

@@ -1,6 +1,7 @@
 """Reply jobs and the replayed dataset compared with plain-Python statements."""
 
 import json
+import os
 
 import pytest
 
@@ -145,3 +146,21 @@ def test_to_qa_records(spark, tables, reply_rows):
                            r.qa_answer, r.qa_summary, list(r.qa_tags), r.quality_reason)
            for r in ds.to_qa_records(spark, tables).collect()}
     assert got == expected
+
+
+def test_result_folders_are_guarded(spark, tables):
+    import tempfile
+
+    import pytest as _pytest
+
+    from deskqa.sources.results import write_qa_dataset
+
+    out = tempfile.mkdtemp(prefix="guard-") + "/accepted"
+    accepted = ds.replay_qa_dataset(spark, tables)
+    write_qa_dataset(accepted, out)
+    before = sorted(os.listdir(out))
+    with _pytest.raises(FileExistsError):
+        write_qa_dataset(accepted, out)
+    assert sorted(os.listdir(out)) == before
+    write_qa_dataset(accepted.limit(1), out, overwrite=True)
+    assert spark.read.parquet(out).count() == min(1, accepted.count())
