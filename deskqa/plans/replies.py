@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from deskqa.functions.text import norm
 from deskqa.operators import replies as R
 from deskqa.operators.dataset import per_ticket_verdicts
+from deskqa.operators.rows import spread
 from deskqa.sources.tables import read_table
 
 
 def _replies(spark, tables_dir) -> DataFrame:
-    return read_table(spark, tables_dir, "model_replies")
+    # Reply parsing is CPU-bound; small inputs are spread over all cores.
+    return spread(read_table(spark, tables_dir, "model_replies"))
 
 
 def latest_reply_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:

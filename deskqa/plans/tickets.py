@@ -17,6 +17,7 @@ from deskqa.functions.text import (BOILERPLATE_CLOSE_NOTES, REDACTION_RULES, is_
 from deskqa.operators import records, rules, threads
 from deskqa.operators.context import DEFAULT_CONTEXT_CHARS, build_ticket_context as _context
 from deskqa.operators.context import with_ticket_context
+from deskqa.operators.rows import spread
 from deskqa.sources.tables import read_table
 
 SITE = "site"
@@ -26,7 +27,8 @@ NORMALIZED_FIELDS = ("number", "state", "category", "subcategory", "u_resource",
 
 
 def _tickets(spark, tables_dir) -> DataFrame:
-    return read_table(spark, tables_dir, "tickets")
+    # Per-ticket text work is CPU-bound; small inputs are spread over all cores.
+    return spread(read_table(spark, tables_dir, "tickets"))
 
 
 def _site_rules(spark, tables_dir, name: str = SITE) -> rules.RuleSet:
@@ -161,23 +163,35 @@ def redact_pii(spark: SparkSession, tables_dir: str) -> DataFrame:
         redact(norm(inc["description"])).alias("description"))
 
 
+def _occurrences(text, token: str):
+    return (F.length(text) - F.length(F.replace(text, F.lit(token), F.lit("")))) / F.lit(len(token))
+
+
 def redaction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replacements each redaction rule makes, per column, in one pass."""
+    """Replacements each redaction rule makes, per column, in one pass.
+
+    No rule can match inside a replacement token ('[' and ']' are outside
+    every pattern) and no token overlaps itself, so the matches of a rule
+    equal the growth in occurrences of its token; each rule's regex runs
+    once, on a staged column.
+    """
     inc = F.col("incident_fields")
-    t = _tickets(spark, tables_dir).select(
-        norm(inc["short_description"]).alias("title"), norm(inc["description"]).alias("description"))
-    counts = {}
+    staged = _tickets(spark, tables_dir).select(
+        norm(inc["short_description"]).alias("title_0"), norm(inc["description"]).alias("description_0"))
+    counts = []
     for column in ("title", "description"):
-        cur = F.col(column)
-        for name, pattern, replacement in REDACTION_RULES:
-            counts[(name, column)] = F.regexp_count(cur, F.lit(pattern))
-            cur = F.regexp_replace(cur, pattern, replacement)
-    # Stage the per-ticket counts once, then reduce them in one global aggregate.
-    staged = t.select(*[c.alias(f"{r}__{col}") for (r, col), c in counts.items()])
+        for i, (name, pattern, replacement) in enumerate(REDACTION_RULES):
+            before, after = f"{column}_{i}", f"{column}_{i + 1}"
+            staged = staged.withColumn(after, F.regexp_replace(before, pattern, replacement))
+            staged = staged.withColumn(
+                f"n__{name}__{column}",
+                (_occurrences(F.col(after), replacement) - _occurrences(F.col(before), replacement))
+                .cast("bigint"))
+            counts.append((name, column))
     aggs = []
     for (r, col) in counts:
-        name = f"{r}__{col}"
-        aggs += [F.sum(name).alias(f"m__{name}"), F.count_if(F.col(name) > 0).alias(f"t__{name}")]
+        c = f"n__{r}__{col}"
+        aggs += [F.sum(c).alias(f"m__{r}__{col}"), F.count_if(F.col(c) > 0).alias(f"t__{r}__{col}")]
     totals = staged.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(col).alias("column"),
                               F.coalesce(F.col(f"m__{r}__{col}"), F.lit(0)).cast("bigint").alias("matches"),
