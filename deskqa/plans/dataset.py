@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from deskqa.operators import dataset as D
 from deskqa.operators import replies as R
+from deskqa.operators.rows import spread
 from deskqa.session import scratch_path
 from deskqa.sources import results
 from deskqa.sources.tables import read_table
@@ -21,7 +22,7 @@ from deskqa.sources.tables import read_table
 def replay_parts(spark: SparkSession, tables_dir: str):
     """(accepted, rejected, scored) of a replay over the tables."""
     tickets = read_table(spark, tables_dir, "tickets")
-    replies = read_table(spark, tables_dir, "model_replies")
+    replies = spread(read_table(spark, tables_dir, "model_replies"))
     verdicts = D.per_ticket_verdicts(R.score_quality_replies(replies))
     parses = D.per_ticket_parses(R.parse_qa_replies(replies))
     return D.assemble(tickets, verdicts, parses)
@@ -40,7 +41,7 @@ def generation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def to_qa_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid Q&A replies of known tickets, projected and masked."""
     tickets = read_table(spark, tables_dir, "tickets")
-    replies = read_table(spark, tables_dir, "model_replies")
+    replies = spread(read_table(spark, tables_dir, "model_replies"))
     valid = D.per_ticket_parses(R.valid_qa(R.parse_qa_replies(replies)))
     reasons = D.per_ticket_verdicts(R.score_quality_replies(replies)).select(
         "source_path", "quality_reason")
