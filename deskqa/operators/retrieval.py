@@ -91,22 +91,34 @@ def _rank(cands: DataFrame, k: int) -> DataFrame:
             .where(F.col("rank") <= k).drop("_key"))
 
 
-def top_k_broadcast(queries: DataFrame, chunk_rows, k: int) -> DataFrame:
-    """Queries (qid, vec) against an in-memory chunk list of (path, chunk_no, vec)."""
+def top_k_broadcast(queries: DataFrame, chunk_rows, k: int, encoder=None,
+                    text_col: str | None = None) -> DataFrame:
+    """Queries against an in-memory chunk list of (path, chunk_no, vec).
+
+    Queries have (qid, vec), or (qid, text_col) with an ``encoder``: then each
+    Arrow batch is encoded and searched in the same task.
+    """
     spark = queries.sparkSession
     ensure_importable(spark)
     paths = [r[0] for r in chunk_rows]
     nos = [int(r[1]) for r in chunk_rows]
     mat = _matrix([r[2] for r in chunk_rows])
     shared = spark.sparkContext.broadcast((paths, nos, mat))
+    source = text_col if encoder is not None else "vec"
 
     def run(batches):
         p, c, m = shared.value
         for pdf in batches:
-            q, pp, cc, ss = _local_topk(pdf["qid"].tolist(), _matrix(pdf["vec"]), p, c, m, k)
-            yield pd.DataFrame({"qid": q, "path": pp, "chunk_no": cc, "score": ss})
-
-    hits = queries.select("qid", "vec").mapInPandas(run, HIT_SCHEMA)
+            if encoder is not None:
+                qm = np.asarray(encoder.encode(pdf[source].fillna("").tolist()), dtype=np.float64)
+            else:
+                qm = _matrix(pdf[source])
+            q, pp, cc, ss = _local_topk(pdf["qid"].tolist(), qm, p, c, m, k)
+            yield pd.DataFrame({"qid": pd.Series(q, dtype=object), "path": pd.Series(pp, dtype=object),
+                                "chunk_no": pd.Series(cc, dtype="int32"),
+                                "score": pd.Series(ss, dtype="float64")})
+
+    hits = queries.select("qid", source).mapInPandas(run, HIT_SCHEMA)
     return _rank(hits, k)
 
 
@@ -143,18 +155,24 @@ def top_k_blocked(queries: DataFrame, chunks: DataFrame, k: int, query_block_row
 
 
 def top_k(queries: DataFrame, chunks: DataFrame, k: int = 3,
-          max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+          max_broadcast_bytes: int = BROADCAST_MAX_BYTES, encoder=None,
+          text_col: str | None = None) -> DataFrame:
     """Exact top-k chunks per query: qid, path, chunk_no, score, rank.
 
+    Queries carry ``vec``, or ``text_col`` to be embedded with ``encoder``.
     The chunk side is broadcast only when its row count times vector width
-    is proven under ``max_broadcast_bytes``; the check reads at most one
-    row past the bound.
+    is proven under ``max_broadcast_bytes``; otherwise the blocked plan runs.
     """
     width_row = chunks.select(F.max(F.size("vec")).alias("w"), F.count(F.lit(1)).alias("n")).first()
     width, n = (width_row.w or 0), width_row.n
     if n * max(width, 1) * 8 <= max_broadcast_bytes:
         rows = chunks.select("path", "chunk_no", "vec").collect()
-        return top_k_broadcast(queries, [(r.path, r.chunk_no, r.vec) for r in rows], k)
+        return top_k_broadcast(queries, [(r.path, r.chunk_no, r.vec) for r in rows], k,
+                               encoder, text_col)
+    if encoder is not None:
+        from deskqa.operators.models import embed
+
+        queries = embed(queries, text_col, encoder, out="vec", element_type="double")
     return top_k_blocked(queries, chunks, k)
 
 

@@ -54,12 +54,17 @@ def chunk_vectors(chunks: DataFrame, encoder=None, element_type: str = "double")
     return embed(chunks, "text", encoder, out="vec", element_type=element_type)
 
 
+def ticket_titles(tickets: DataFrame) -> DataFrame:
+    """Tickets with a non-blank title, as (qid, t) retrieval queries."""
+    return tickets.select(F.col("source_path").alias("qid"),
+                          norm(F.col("incident_fields.short_description")).alias("t")).where(F.col("t") != "")
+
+
 def ticket_queries(tickets: DataFrame, encoder=None) -> DataFrame:
-    """Tickets with a non-blank title, as (qid, vec) retrieval queries."""
+    """Tickets with a non-blank title, as embedded (qid, vec) retrieval queries."""
     encoder = encoder or _encoder()
-    q = tickets.select(F.col("source_path").alias("qid"),
-                       norm(F.col("incident_fields.short_description")).alias("t")).where(F.col("t") != "")
-    return embed(q, "t", encoder, out="vec", element_type="double").select("qid", "vec")
+    return embed(ticket_titles(tickets), "t", encoder, out="vec", element_type="double").select(
+        "qid", "vec")
 
 
 def embed_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,9 +86,12 @@ def _hits(spark, tables_dir, approximate=False) -> DataFrame:
     # Chunk vectors are read more than once (size check, then the search),
     # so the encoder's output is staged instead of recomputed.
     chunks = stage(chunk_vectors(chunk_pages(spark, tables_dir)), scratch_path(spark, "chunk-vectors"))
-    queries = ticket_queries(read_table(spark, tables_dir, "tickets"))
-    fn = approx_top_k if approximate else top_k
-    return fn(queries, chunks, TOP_K).select(
+    tickets = read_table(spark, tables_dir, "tickets")
+    if approximate:
+        hits = approx_top_k(ticket_queries(tickets), chunks, TOP_K)
+    else:
+        hits = top_k(ticket_titles(tickets), chunks, TOP_K, encoder=_encoder(), text_col="t")
+    return hits.select(
         F.col("qid").alias("source_path"), F.col("rank").cast("int").alias("rank"), "path",
         "chunk_no", "score")
 

@@ -230,7 +230,8 @@ def trace_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     traced = tickets.join(chosen, "source_path", "left_semi")
     chunks = docs_plans.chunk_pages(spark, tables_dir)
     vectors = stage(docs_plans.chunk_vectors(chunks), scratch_path(spark, "chunk-vectors"))
-    hits = top_k(docs_plans.ticket_queries(traced), vectors, docs_plans.TOP_K).select(
+    hits = top_k(docs_plans.ticket_titles(traced), vectors, docs_plans.TOP_K,
+                 encoder=LetterCountEncoder(), text_col="t").select(
         F.col("qid").alias("source_path"), F.col("rank").cast("int").alias("rank"), "path", "chunk_no")
     docs = docs_plans.docs_context(traced, hits, chunks).select("source_path", "docs_chunks")
     mine = replies.join(chosen, "source_path", "left_semi")
