@@ -135,12 +135,13 @@ def _models(texts: DataFrame, prior_rows: int) -> DataFrame:
 
 def with_quality_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
                        source: str = "source", least_words: int = 20, most_repeated: int = 30,
-                       farthest: float = 8.0, prior_rows: int = 200) -> DataFrame:
+                       farthest: float = 5.3, prior_rows: int = 200) -> DataFrame:
     """Per document its counts, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed`` marks texts under ``least_words`` words or with over
     ``most_repeated`` percent of words in repeated passages; the others are
-    kept up to a Mahalanobis distance of ``farthest``.  Null and empty texts
+    kept up to a Mahalanobis distance of ``farthest``, which one normal text in
+    ten thousand exceeds.  Null and empty texts
     have no words and fail.  Null languages and sources form groups of
     their own; repeated rows are judged alike; an empty table gives no rows.
     """
