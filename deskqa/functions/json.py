@@ -4,8 +4,8 @@
 duplicate keys) and stops after the first complete value, ignoring any
 text that follows.  That prefix parse is exactly what recovering "the
 object that starts at the first brace" needs.  To test whether a whole
-text is one value, the text is wrapped as ``[text,0]``: that parses to a
-two-element array only when the text is a single complete value.
+text is one value, the text is put into an array before an end marker: only
+if the text is a single complete value is the marker the second element.
 """
 
 from __future__ import annotations
@@ -18,9 +18,20 @@ from deskqa.functions.text import as_col, lstrip, norm, strip
 FENCE = "```"
 
 
-def is_single_json_value(text: Column) -> Column:
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2, F.lit(False))
+# Follows the text in the array; no text holds it by chance.
+END_MARK = "end of text 5b1e9c07"
+
+
+def json_elements(text: Column) -> Column:
+    """The elements of ``[text, END_MARK]`` as variants, null if that does not parse."""
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))),
+                             "$", "array<variant>")
+
+
+def is_one_value(elements: Column) -> Column:
+    """Whether :func:`json_elements` come from a text that is one JSON value."""
+    mark = F.try_variant_get(F.get(elements, 1), "$", "string")
+    return F.coalesce((F.size(elements) == 2) & (mark == END_MARK), F.lit(False))
 
 
 def unwrap_reply(text: Column | str) -> Column:
@@ -42,7 +53,7 @@ def extract_object(text: Column | str) -> Column:
     :func:`unwrap_reply`), bound once per row.
     """
     s = as_col(text)
-    whole = is_single_json_value(s)
+    whole = is_one_value(json_elements(s))
     first = F.instr(s, "{")
     tail = F.substring(s, first, 1 << 30)
     from_brace = F.when(first > 0, F.try_parse_json(tail))

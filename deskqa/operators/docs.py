@@ -35,9 +35,9 @@ MARKDOWN_REWRITES = (
     (r"\n{3,}", "\n\n"),
 )
 
-_TITLE_RE = r"(?mUd)^# (.+)$"
-_SECTION_RE = r"(?mUd)^## (.+)$"
-_FIRST_TITLE_LINE_RE = r"(?Ud)\A((?s:.*?))(?m:^)# .+(?m:$)"
+_TITLE_RE = r"(?mUd)^# (.*)$"
+_SECTION_RE = r"(?mUd)^## (.*)$"
+_FIRST_TITLE_LINE_RE = r"(?Ud)\A((?s:.*?))(?m:^)# .*(?m:$)"
 
 
 def is_page_path(path: Column) -> Column:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskqa.functions.json import is_one_value, json_elements
 from deskqa.functions.text import norm
-from deskqa.operators.rows import spread
 from deskqa.operators.rules import RULE_INPUT, RuleSet, failed_rule, rule_inputs
 
 INCIDENT_FIELDS = ("number", "sys_id", "opened_at", "closed_at", "state", "active", "priority",
@@ -34,19 +34,16 @@ def with_parsed_document(df: DataFrame, text: str, value: str = "obj", error: st
                          prefix: str = "_doc") -> DataFrame:
     """Add the document in ``text`` as a variant ``value``, or why it is unusable.
 
-    The text is parsed once, wrapped as ``[text,0]``: that parses to a
-    two-element array exactly when the text is one complete JSON value, so
-    trailing text is rejected while the value itself is kept.  Errors are
+    The text is parsed once, as an element before an end marker, so that
+    trailing text and text that closes the array are rejected.  Errors are
     ``not_json`` (empty, byte-order mark, not one standard JSON value) and
     ``not_object``.  Each step is its own column so the parse runs once.
     """
     t = F.col(text)
     elements = f"{prefix}_elements"
-    staged = df.withColumn(elements, F.try_variant_get(
-        F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]"))), "$", "array<variant>"))
-    single = F.coalesce(F.size(elements) == 2, F.lit(False))
-    staged = staged.withColumn(f"{prefix}_single", single)
-    staged = staged.withColumn(f"{prefix}_value", F.when(single, F.get(F.col(elements), 0)))
+    staged = df.withColumn(elements, json_elements(t))
+    staged = staged.withColumn(f"{prefix}_single", is_one_value(F.col(elements)))
+    staged = staged.withColumn(f"{prefix}_value", F.when(F.col(f"{prefix}_single"), F.get(F.col(elements), 0)))
     staged = staged.withColumn(f"{prefix}_kind", F.schema_of_variant(f"{prefix}_value"))
     # A JSON null element comes back as a missing value, so "is it one JSON
     # value" is read from the wrapper's size, not from the value.
@@ -65,7 +62,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     Errors: ``invalid_utf8``, then ``not_json`` (empty, byte-order mark,
     not exactly one standard JSON value), then ``not_object``.
     """
-    considered = spread(files.where(is_export_file(F.col("path"))))
+    considered = files.where(is_export_file(F.col("path")))
     text = F.col("content").cast("string")
     staged = considered.select("path", "modification_time",
                                F.when(F.is_valid_utf8(text), text).alias("_text"),

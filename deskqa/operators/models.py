@@ -18,7 +18,6 @@ once per run (see :func:`stage`).
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -244,7 +243,3 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def batches_needed(rows: int, batch_size: int) -> int:
-    return math.ceil(rows / batch_size) if rows else 0

@@ -17,16 +17,3 @@ def keep_rows(df: DataFrame, predicate) -> DataFrame:
     """
     row = F.struct(*[F.col(c) for c in df.columns])
     return df.select(F.explode(F.filter(F.array(row), predicate)).alias("_row")).select("_row.*")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
-
-    A large input already has many partitions and is returned unchanged;
-    a small one (a single file, say) is dealt round-robin over the
-    cluster's default parallelism so all cores share the work.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

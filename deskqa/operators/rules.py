@@ -48,9 +48,6 @@ KNOWN_LISTS = (
     ("auto_generated", "reject_if_short_description_matches"),
 )
 
-# Rule tables are configuration; anything larger is not a rule file.
-MAX_RULE_ROWS = 100_000
-
 _PY_WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 
@@ -129,8 +126,8 @@ def load_rule_sets(rule_entries: DataFrame, names=None, skip_invalid: bool = Fal
                    ) -> list[RuleSet]:
     """Read rule sets from a rule table, in name order.
 
-    A rule table is configuration, bounded by ``MAX_RULE_ROWS``; it is
-    collected once and checked before use.  A named set with blocking
+    Only the distinct entries of the wanted sets reach the driver, where a
+    rule set has to fit anyway to be applied.  A named set with blocking
     problems raises before any ticket is touched; with ``skip_invalid``
     such sets are left out instead (used when evaluating every set of a
     table at once).
@@ -138,9 +135,7 @@ def load_rule_sets(rule_entries: DataFrame, names=None, skip_invalid: bool = Fal
     selected = rule_entries
     if names is not None:
         selected = selected.where(F.col("rule_set").isin(list(names)))
-    rows = selected.select("rule_set", "section", "list", "value").limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError("rule table is too large to be a rule file")
+    rows = selected.select("rule_set", "section", "list", "value").distinct().collect()
     bad = blocking_problems([(r.rule_set, r.section, r.list, r.value) for r in rows])
     if bad and not skip_invalid:
         detail = ", ".join(f"{k}: {', '.join(sorted(v))}" for k, v in sorted(bad.items()))
@@ -312,11 +307,6 @@ def validate_rule_sets(rule_entries: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def py_norm(v) -> str:
-    """Python-side norm, for driver-side configuration values."""
-    return _py_norm(v)
-
-
 __all__ = [
     "RuleSet", "load_rule_sets", "failed_rule", "apply_rules", "rule_outcomes",
     "validate_rule_sets", "allow_deny_passes", "opened_since", "state_allowed",

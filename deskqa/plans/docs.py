@@ -164,11 +164,7 @@ def build_docs_index(spark: SparkSession, tables_dir: str, out: str | None = Non
     encoder = encoder or _encoder()
     out = out or scratch_path(spark, "docs-index")
     table = build_index_table(spark, read_table(spark, tables_dir, "doc_pages"), encoder)
-    write_chunk_index(table, out)
-    saved = read_chunk_index(spark, out, encoder.name)
-    if saved.limit(1).count() == 0:
-        raise ValueError("the documentation tree produced no chunks")
-    return saved.select("path", "chunk_no", "url", "page_title", "section_heading", "text", "model",
+    return write_chunk_index(table, out).select("path", "chunk_no", "url", "page_title", "section_heading", "text", "model",
                         "embedding")
 
 
@@ -187,9 +183,9 @@ def doc_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                               for c in ("chunks", "hits", "first_hits")]))
 
 
-def refresh_chunk_index(spark: SparkSession, files: DataFrame, index_path: str, out_path: str,
+def refresh_chunk_index(spark: SparkSession, files: DataFrame, index_path: str,
                         encoder=None) -> DataFrame:
-    """Bring a saved index up to date with the docs tree; write it to ``out_path``.
+    """Bring a saved index up to date with the docs tree.
 
     Pages newer than their indexed copy, or not in the index, are re-chunked
     and re-embedded; chunks of unchanged pages are copied as they are; chunks
@@ -208,8 +204,7 @@ def refresh_chunk_index(spark: SparkSession, files: DataFrame, index_path: str,
     fresh = build_index_table(spark, changed_files, encoder)
     cols = ["path", "chunk_no", "url", "page_title", "section_heading", "text", "model",
             "embedding", "page_modified"]
-    write_chunk_index(unchanged.select(*cols).unionByName(fresh.select(*cols)), out_path)
-    return read_chunk_index(spark, out_path, encoder.name)
+    return write_chunk_index(unchanged.select(*cols).unionByName(fresh.select(*cols)), index_path)
 
 
 def index_docs_tree(spark: SparkSession, docs_root: str, out: str, encoder=None) -> DataFrame:
@@ -217,8 +212,4 @@ def index_docs_tree(spark: SparkSession, docs_root: str, out: str, encoder=None)
     from deskqa.sources.files import read_docs_tree
 
     encoder = encoder or _encoder()
-    write_chunk_index(build_index_table(spark, read_docs_tree(spark, docs_root), encoder), out)
-    saved = read_chunk_index(spark, out, encoder.name)
-    if saved.limit(1).count() == 0:
-        raise ValueError("the documentation tree produced no chunks")
-    return saved
+    return write_chunk_index(build_index_table(spark, read_docs_tree(spark, docs_root), encoder), out)

@@ -17,7 +17,6 @@ from deskqa.functions.text import (BOILERPLATE_CLOSE_NOTES, REDACTION_RULES, is_
 from deskqa.operators import records, rules, threads
 from deskqa.operators.context import DEFAULT_CONTEXT_CHARS, build_ticket_context as _context
 from deskqa.operators.context import with_ticket_context
-from deskqa.operators.rows import spread
 from deskqa.sources.tables import read_table
 
 SITE = "site"
@@ -28,7 +27,7 @@ NORMALIZED_FIELDS = ("number", "state", "category", "subcategory", "u_resource",
 
 def _tickets(spark, tables_dir) -> DataFrame:
     # Per-ticket text work is CPU-bound; small inputs are spread over all cores.
-    return spread(read_table(spark, tables_dir, "tickets"))
+    return read_table(spark, tables_dir, "tickets")
 
 
 def _site_rules(spark, tables_dir, name: str = SITE) -> rules.RuleSet:
@@ -183,9 +182,10 @@ def redaction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         for i, (name, pattern, replacement) in enumerate(REDACTION_RULES):
             before, after = f"{column}_{i}", f"{column}_{i + 1}"
             staged = staged.withColumn(after, F.regexp_replace(before, pattern, replacement))
+            token = replacement.removeprefix("$1")
             staged = staged.withColumn(
                 f"n__{name}__{column}",
-                (_occurrences(F.col(after), replacement) - _occurrences(F.col(before), replacement))
+                (_occurrences(F.col(after), token) - _occurrences(F.col(before), token))
                 .cast("bigint"))
             counts.append((name, column))
     aggs = []

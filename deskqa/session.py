@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,16 +38,14 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset (a
-    local run), a folder under the system temporary directory is chosen and
-    set, so later calls in the same session agree.
+    Reads ``spark.checkpoint.dir`` from the session.  Only a local master
+    may leave it unset: then a new temporary folder is used, as no other
+    machine has to see it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        import tempfile
-
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="deskqa-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
@@ -70,9 +71,6 @@ def ensure_importable(spark: SparkSession) -> None:
     if not os.path.isdir(pkg_dir):
         # Already running from a shipped archive.
         return
-    import shutil
-    import tempfile
-
     out = tempfile.mkdtemp(prefix="deskqa-zip-")
     archive = shutil.make_archive(os.path.join(out, "deskqa"), "zip", parent, "deskqa")
     spark.sparkContext.addPyFile(archive)

@@ -8,6 +8,8 @@ names starting with ``_`` or ``.``.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,11 @@ def _qualified(spark: SparkSession, root: str) -> str:
 
 def read_binary_tree(spark: SparkSession, root: str, glob: str | None = None,
                      recursive: bool = True) -> DataFrame:
-    """Files under ``root`` with paths relative to it."""
+    """Files under ``root`` with paths relative to it.
+
+    Spark's source passes over empty files.  They are added back from its
+    list of files, without a modification time, so that every file counts.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -31,8 +37,13 @@ def read_binary_tree(spark: SparkSession, root: str, glob: str | None = None,
     raw = reader.load(root)
     rel = F.when(F.col("path").startswith(prefix),
                  F.substring(F.col("path"), len(prefix) + 1, 1 << 30)).otherwise(F.col("path"))
-    return raw.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"),
-                      "length", "content")
+    found = raw.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
+    names = [(unquote(name).replace("file:///", "file:/", 1).removeprefix(prefix),) for name in raw.inputFiles()]
+    listed = spark.createDataFrame(names, "path string")
+    empty = listed.join(found.select("path"), "path", "left_anti").select(
+        "path", F.lit(None).cast("timestamp").alias("modification_time"), F.lit(0).cast("bigint").alias("length"),
+        F.lit(b"").alias("content"))
+    return found.unionByName(empty)
 
 
 def read_ticket_files(spark: SparkSession, export_dir: str, recursive: bool = True) -> DataFrame:

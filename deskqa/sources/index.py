@@ -1,4 +1,4 @@
-"""The documentation chunk index: one Parquet table of chunks and vectors."""
+"""The documentation chunk index: one versioned table of chunks and vectors."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskqa.sources.results import path_exists
+from deskqa.sources.versions import current_version, publish
 
 LOG = logging.getLogger(__name__)
 
@@ -17,13 +17,21 @@ INDEX_SCHEMA = ("path string, chunk_no int, url string, page_title string, secti
                 "text string, model string, embedding array<float>, page_modified timestamp")
 
 
-def write_chunk_index(chunks: DataFrame, path: str, overwrite: bool = True) -> None:
-    """Write chunks with their vectors, model name and page time."""
+def _check_chunks(saved: DataFrame) -> None:
+    if saved.isEmpty():
+        raise ValueError("the documentation tree produced no chunks")
+
+
+def write_chunk_index(chunks: DataFrame, path: str) -> DataFrame:
+    """Publish chunks with their vectors, model name and page time as the index.
+
+    Without any chunk this fails and an index saved earlier stays in use.
+    """
     cols = [c for c in INDEX_COLUMNS if c in chunks.columns]
     out = chunks.select(*cols)
     if "page_modified" not in cols:
         out = out.withColumn("page_modified", F.lit(None).cast("timestamp"))
-    out.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
+    return publish(out, path, _check_chunks)
 
 
 def read_chunk_index(spark: SparkSession, path: str, model: str | None = None) -> DataFrame:
@@ -34,10 +42,11 @@ def read_chunk_index(spark: SparkSession, path: str, model: str | None = None) -
     different model than the query encoder is an error, since the vectors
     would not be comparable.
     """
-    if not path or not path_exists(spark, path):
+    version = current_version(spark, path) if path else None
+    if not version:
         LOG.warning("documentation index %s is missing; retrieval will give empty context", path)
         return spark.createDataFrame([], INDEX_SCHEMA)
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(version)
     if model is not None:
         other = df.where(F.col("model") != model).select("model").limit(1).collect()
         if other:

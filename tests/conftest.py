@@ -31,9 +31,3 @@ def tables(request, data_root):
     if not os.path.isdir(path):
         path = os.path.join(os.path.dirname(data_root.rstrip("/")), request.param)
     return path
-
-
-def rows_of(path, name):
-    import pyarrow.parquet as pq
-
-    return pq.read_table(os.path.join(path, f"{name}.parquet")).to_pylist()

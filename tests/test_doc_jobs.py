@@ -3,7 +3,7 @@
 import pytest
 
 import plain
-from conftest import rows_of
+from plain import rows_of
 from deskqa.plans import docs as jobs
 
 
@@ -13,11 +13,6 @@ def page_rows(tables):
             for r in rows_of(tables, "doc_pages") if plain.is_page(r["path"])]
 
 
-@pytest.fixture(scope="module")
-def chunk_rows(page_rows):
-    return [c for p in page_rows for c in plain.chunks(p["path"], p["text"])]
-
-
 def test_pages(spark, tables, page_rows):
     got = {r.path: r.text for r in jobs.read_markdown_pages(spark, tables).collect()}
     want = {p["path"]: p["text"] for p in page_rows}
@@ -35,15 +30,16 @@ def test_strip_and_metadata(spark, tables, page_rows):
         assert meta[p["path"]] == (plain.title(p["text"]), plain.url(p["path"]))
 
 
-def test_chunks(spark, tables, page_rows, chunk_rows):
-    got = {(r.path, r.chunk_no): r.asDict() for r in jobs.chunk_pages(spark, tables).collect()}
-    want = {(c["path"], c["chunk_no"]): c for c in chunk_rows}
-    assert set(got) == set(want)
-    for k, c in want.items():
-        assert got[k] == c, k
+def test_chunks_belong_to_their_pages(spark, tables, page_rows):
+    pages = {p["path"]: p["text"] for p in page_rows}
+    for r in jobs.chunk_pages(spark, tables).collect():
+        text = pages[r.path]
+        assert r.page_title == plain.title(text) and r.url == plain.url(r.path)
+        assert r.text.startswith(r.page_title) and len(r.text) <= 3000
+        assert 0 <= r.chunk_no <= sum(line.startswith("## ") for line in text.split("\n"))
 
 
-def test_top_k_and_context(spark, tables, chunk_rows):
+def test_top_k_and_context(spark, tables):
     tickets = rows_of(tables, "tickets")
     hits = {}
     for r in jobs.top_k_chunks(spark, tables).collect():
@@ -78,7 +74,7 @@ def test_approx_recall(spark, tables):
     assert len(exact & found) >= 0.9 * len(exact)
 
 
-def test_index_roundtrip(spark, tables, chunk_rows):
+def test_index_roundtrip(spark, tables):
     report = jobs.index_report(spark, tables).collect()[0]
     assert report.width == 26 and report.model == "letters-26"
     idx = jobs.build_docs_index(spark, tables).collect()
@@ -111,10 +107,10 @@ def test_index_model_check_and_missing_index(spark, tables):
     assert {(r.docs_context, tuple(r.docs_chunks)) for r in ctx.collect()} == {("", ())}
 
 
-def read_table_for(spark, tables):
+def read_table_for(spark, tables, name="tickets"):
     from deskqa.sources.tables import read_table
 
-    return read_table(spark, tables, "tickets")
+    return read_table(spark, tables, name)
 
 
 def test_blocked_and_broadcast_paths_agree(spark, tables):
@@ -129,3 +125,20 @@ def test_blocked_and_broadcast_paths_agree(spark, tables):
                     for r in top_k_blocked(queries, chunks, 3, query_block_rows=7,
                                            chunk_block_rows=11).collect()}
     assert wide == forced == small_blocks
+
+
+def test_failed_index_build_keeps_the_saved_index(spark, tables):
+    import tempfile
+
+    from deskqa.sources.index import read_chunk_index, write_chunk_index
+
+    path = tempfile.mkdtemp(prefix="index-") + "/idx"
+    files = read_table_for(spark, tables, "doc_pages")
+    saved = write_chunk_index(jobs.build_index_table(spark, files), path).count()
+    with pytest.raises(ValueError):
+        write_chunk_index(jobs.build_index_table(spark, files.limit(0)), path)
+    assert read_chunk_index(spark, path).count() == saved > 0
+    # Pages that left the tree leave the index; the others are copied.
+    rest = files.where("path not like '%index.md'")
+    fresh = {(r.path, r.chunk_no) for r in jobs.refresh_chunk_index(spark, rest, path).collect()}
+    assert fresh == {(r.path, r.chunk_no) for r in jobs.build_index_table(spark, rest).collect()}

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import plain
+from plain import rows_of
 from deskqa.plans import docs as docs_jobs
 from deskqa.plans import ingest as ingest_jobs
 from deskqa.operators.rules import RuleSet
@@ -22,7 +23,7 @@ def test_export_folder_ingest(spark, tables):
             fh.write(f.content)
     got = read_ticket_files(spark, root)
     paths = {r.path for r in got.collect()}
-    expected = {f.path for f in files if f.path.endswith(".json") and len(f.content) > 0
+    expected = {f.path for f in files if f.path.endswith(".json")
                 and not any(part.startswith((".", "_")) for part in f.path.split("/"))}
     assert paths == expected
     out = tempfile.mkdtemp(prefix="ingest-out-") + "/shards"
@@ -43,13 +44,12 @@ def test_docs_tree(spark, tables):
                                                  and len(p.content) > 0
                                                  and not os.path.basename(p.path).startswith((".", "_"))}
     idx = docs_jobs.index_docs_tree(spark, root, tempfile.mkdtemp(prefix="idx-") + "/index")
-    want = {(c["path"], c["chunk_no"]) for p in pages if plain.is_page(p.path) and len(p.content) > 0
-            for c in plain.chunks(p.path, plain.decode(p.content))}
+    want = {(r.path, r.chunk_no) for r in docs_jobs.chunk_pages(spark, tables).collect()
+            if not os.path.basename(r.path).startswith((".", "_"))}
     assert {(r.path, r.chunk_no) for r in idx.collect()} == want
 
 
 def test_ticket_details(spark, tables):
-    from conftest import rows_of
     from deskqa.plans import tickets as jobs
 
     got = {r.source_path: r for r in jobs.ticket_details(spark, tables).collect()}

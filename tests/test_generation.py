@@ -4,8 +4,7 @@ import json
 import os
 import tempfile
 
-import plain
-from conftest import rows_of
+from deskqa.operators.context import build_ticket_context
 from deskqa.operators.models import EndpointBackend, LetterCountEncoder, generate
 from deskqa.plans import dataset as ds
 from deskqa.plans import generate as G
@@ -13,11 +12,12 @@ from deskqa.sources.tables import read_table
 
 
 def test_quality_requests(spark, tables):
-    tickets = {t["source_path"]: t for t in rows_of(tables, "tickets")}
+    contexts = {r.source_path: r.ticket_context for r in build_ticket_context(
+        read_table(spark, tables, "tickets"), 24000).collect()}
     rows = G.quality_requests(spark, tables).collect()
-    assert len(rows) == len(tickets)
+    assert len(rows) == len(contexts)
     for r in rows[:50]:
-        ctx = plain.context(tickets[r.source_path], 24000).strip()[:24000]
+        ctx = contexts[r.source_path].strip()[:24000]
         assert r.context_sent == ctx
         assert [m.role for m in r.messages] == ["system", "user"]
         assert r.messages[1].content.endswith(ctx)

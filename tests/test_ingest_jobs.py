@@ -7,10 +7,11 @@ import tempfile
 import pytest
 
 import plain
-from conftest import rows_of
+from plain import rows_of
 from deskqa.plans import ingest as jobs
 from deskqa.sources.shards import read_ticket_shards, write_ticket_shards
 from deskqa.sources.tables import read_table
+from deskqa.sources.versions import current_version, publish
 
 
 def classify(path, content):
@@ -131,15 +132,24 @@ def test_document_classification(spark):
     assert got == cases
 
 
-def test_atomic_merge_replaces_and_keeps_previous(spark, tables):
+def test_published_tables_survive_failures(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "table")
-    # Two one-row tables made up for the test.
-    first = spark.createDataFrame([("A", "a/1", "{}")], "incident_number string, source_path string, record string")
-    jobs.write_table_atomically(first, path)
-    second = spark.createDataFrame([("B", "b/1", "{}")], "incident_number string, source_path string, record string")
-    jobs.write_table_atomically(second, path)
-    assert [r.incident_number for r in spark.read.parquet(path).collect()] == ["B"]
-    assert any(n.startswith("table.previous-") for n in os.listdir(os.path.dirname(path)))
+    # One-row tables made up for the test.
+    first, second = (spark.createDataFrame([(x,)], "incident_number string") for x in "AB")
+
+    def refuse(saved):
+        raise ValueError("refused")
+
+    assert current_version(spark, path) is None
+    assert [r.incident_number for r in publish(first, path).collect()] == ["A"]
+    with pytest.raises(ValueError):
+        publish(second, path, refuse)
+    assert [r.incident_number for r in spark.read.parquet(current_version(spark, path)).collect()] == ["A"]
+    publish(spark.read.parquet(current_version(spark, path)).unionByName(second), path)
+    assert spark.read.parquet(current_version(spark, path)).count() == 2
+
+
+def test_merged_records_name_their_origin(spark, tables):
     merged = jobs.upsert_ticket_shards(spark, tables).collect()
     assert all(r.origin in ("existing", "update") for r in merged)
 

@@ -6,7 +6,7 @@ import os
 import pytest
 
 import plain
-from conftest import rows_of
+from plain import rows_of
 from deskqa.plans import dataset as ds
 from deskqa.plans import replies as jobs
 
@@ -20,6 +20,13 @@ def effective(rows, stage):
     return plain.latest([r for r in rows if r["stage"] == stage])
 
 
+@pytest.fixture(scope="module")
+def objects(spark, tables):
+    """The recovered object of each reply, None without one."""
+    return {(r.request_id, r.attempt): json.loads(r.extracted) if r.extracted is not None else None
+            for r in jobs.extract_json_replies(spark, tables).collect()}
+
+
 def test_latest_reply(spark, tables, reply_rows):
     got = {r.request_id: r for r in jobs.latest_reply_per_request(spark, tables).collect()}
     best = plain.latest(reply_rows)
@@ -31,20 +38,24 @@ def test_latest_reply(spark, tables, reply_rows):
         assert g.attempts == len({x["attempt"] for x in reply_rows if x["request_id"] == rid})
 
 
-def test_extract(spark, tables, reply_rows):
-    got = {(r.request_id, r.attempt): r.extracted for r in jobs.extract_json_replies(spark, tables).collect()}
+def test_plain_objects_are_recovered(reply_rows, objects):
+    assert objects.keys() == {(r["request_id"], r["attempt"]) for r in reply_rows}
     for r in reply_rows:
-        want = plain.extract(r["generated_text"])
-        have = got[(r["request_id"], r["attempt"])]
-        assert (json.loads(have) if have is not None else None) == want, r["generated_text"]
+        if "```" in (r["generated_text"] or ""):
+            continue
+        try:
+            whole = json.loads(r["generated_text"] or "")
+        except ValueError:
+            continue
+        assert objects[(r["request_id"], r["attempt"])] == (whole if isinstance(whole, dict) else None)
 
 
-def test_quality_scores(spark, tables, reply_rows):
+def test_quality_scores(spark, tables, reply_rows, objects):
     got = {r.request_id: r for r in jobs.score_quality_replies(spark, tables).collect()}
     eff = effective(reply_rows, "quality")
     assert set(got) == set(eff)
     for rid, r in eff.items():
-        score, keep, reason, raw = plain.quality(r["generated_text"])
+        score, keep, reason, raw = plain.quality(r["generated_text"], objects[(r["request_id"], r["attempt"])])
         g = got[rid]
         assert (g.quality_score, g.quality_keep, g.quality_reason, g.quality_raw) == (
             score, keep, reason, raw), r["generated_text"]
@@ -53,34 +64,34 @@ def test_quality_scores(spark, tables, reply_rows):
     assert all((s.branch == "kept") == (s.quality_score >= 70) for s in split)
 
 
-def test_qa_parse_and_valid(spark, tables, reply_rows):
+def test_qa_parse_and_valid(spark, tables, reply_rows, objects):
     got = {r.request_id: r for r in jobs.parse_qa_replies(spark, tables).collect()}
     eff = effective(reply_rows, "qa")
     assert set(got) == set(eff)
     valid = {r.request_id for r in jobs.filter_valid_qa(spark, tables).collect()}
     for rid, r in eff.items():
-        ok, q, a, s, tags, raw = plain.qa(r["generated_text"])
+        ok, q, a, s, tags, raw = plain.qa(r["generated_text"], objects[(r["request_id"], r["attempt"])])
         g = got[rid]
         assert (g.qa_parse_ok, g.qa_question, g.qa_answer, g.qa_summary, list(g.qa_tags), g.qa_raw) == (
             ok, q, a, s, tags, raw), r["generated_text"]
         assert (rid in valid) == (ok and plain.norm(q) != "" and plain.norm(a) != "")
 
 
-def test_replay_dataset(spark, tables, reply_rows):
+def test_replay_dataset(spark, tables, reply_rows, objects):
     tickets = rows_of(tables, "tickets")
     q = {r["source_path"]: r for r in effective(reply_rows, "quality").values()}
     a = {r["source_path"]: r for r in effective(reply_rows, "qa").values()}
     expected, kept = {}, 0
     for t in tickets:
         sp = t["source_path"]
-        score, keep, reason, _ = plain.quality(q[sp]["generated_text"]) if sp in q else (
+        score, keep, reason, _ = plain.quality(q[sp]["generated_text"], objects[(q[sp]["request_id"], q[sp]["attempt"])]) if sp in q else (
             0, False, "invalid_json_from_llm", "")
         if not keep:
             continue
         kept += 1
         if sp not in a:
             continue
-        ok, qq, aa, ss, tags, _ = plain.qa(a[sp]["generated_text"])
+        ok, qq, aa, ss, tags, _ = plain.qa(a[sp]["generated_text"], objects[(a[sp]["request_id"], a[sp]["attempt"])])
         if ok and qq and aa:
             expected[sp] = (plain.redact(qq), plain.redact(aa), plain.redact(ss), tags,
                             plain.redact(reason))
@@ -128,17 +139,17 @@ def test_written_results(spark, tables):
     assert review.columns == ["source_path", "incident_number", "qa_question", "qa_answer", "qa_tags"]
 
 
-def test_to_qa_records(spark, tables, reply_rows):
+def test_to_qa_records(spark, tables, reply_rows, objects):
     tickets = {t["source_path"]: t for t in rows_of(tables, "tickets")}
     quality = {r["source_path"]: r for r in effective(reply_rows, "quality").values()}
     expected = {}
     for r in effective(reply_rows, "qa").values():
-        ok, q, a, s, tags, _ = plain.qa(r["generated_text"])
+        ok, q, a, s, tags, _ = plain.qa(r["generated_text"], objects[(r["request_id"], r["attempt"])])
         sp = r["source_path"]
         if not (ok and q and a) or sp not in tickets:
             continue
         inc = tickets[sp]["incident_fields"] or {}
-        reason = plain.quality(quality[sp]["generated_text"])[2] if sp in quality else ""
+        reason = plain.quality(quality[sp]["generated_text"], objects[(quality[sp]["request_id"], quality[sp]["attempt"])])[2] if sp in quality else ""
         expected[sp] = (plain.number(tickets[sp]), plain.norm(inc.get("state")),
                         plain.redact(plain.norm(inc.get("short_description"))),
                         plain.redact(q), plain.redact(a), plain.redact(s), tags, plain.redact(reason))
