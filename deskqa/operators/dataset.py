@@ -48,11 +48,11 @@ def per_ticket_parses(parsed: DataFrame) -> DataFrame:
     return one_per_ticket(parsed, QA_PARSE_COLUMNS)
 
 
-def ticket_identity(tickets: DataFrame) -> DataFrame:
-    """The ticket-derived published columns, normed but not yet redacted."""
+def ticket_identity(tickets: DataFrame, *carried: str) -> DataFrame:
+    """The ticket-derived published columns, normed but not yet redacted, and ``carried`` ones."""
     inc = F.col("incident_fields")
     return tickets.select("source_path", incident_number().alias("incident_number"),
-                          sys_id().alias("sys_id"), *[norm(inc[f]).alias(f) for f in FLAT_FIELDS])
+                          sys_id().alias("sys_id"), *[norm(inc[f]).alias(f) for f in FLAT_FIELDS], *carried)
 
 
 def with_verdicts(tickets: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -86,18 +86,10 @@ def rejected_records(scored_tickets: DataFrame) -> DataFrame:
     return scored_tickets.where(~F.col("quality_keep")).select(*REJECTED_COLUMNS)
 
 
-def assemble(tickets: DataFrame, verdicts: DataFrame, parses: DataFrame):
-    """Accepted rows, rejected rows and the scored ticket table.
-
-    ``verdicts`` and ``parses`` are keyed by source_path.  Only kept
-    tickets are joined to Q&A parses; kept tickets with no valid parse are
-    dropped from both outputs.
-    """
-    scored = with_verdicts(ticket_identity(tickets), verdicts)
-    kept = scored.where(F.col("quality_keep"))
-    with_qa = kept.join(parses, "source_path", "inner")
-    accepted = to_qa_records(valid_qa(with_qa))
-    return accepted, rejected_records(scored), scored
+def accepted_records(scored_tickets: DataFrame, parses: DataFrame) -> DataFrame:
+    """Published records of kept tickets that have a valid Q&A parse."""
+    kept = scored_tickets.where(F.col("quality_keep"))
+    return to_qa_records(valid_qa(kept.join(parses, "source_path", "inner")))
 
 
 def generation_report(scored: DataFrame, accepted: DataFrame) -> DataFrame:

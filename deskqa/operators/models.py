@@ -7,7 +7,8 @@ and caches it per process.
 * Encoders implement ``encode(texts) -> ndarray[n, width]`` of unit rows.
 * Chat backends implement ``complete(requests) -> list[str | None]``, where a
   request is a dict with ``messages``, ``temperature``, ``max_tokens`` and
-  ``response_schema`` (JSON Schema text).
+  ``response_schema`` (JSON Schema text).  Backends whose calls can fail
+  implement ``answers(requests) -> list[Answer]`` beside it.
 
 Generation runs in ``mapInPandas``: one Arrow batch per call, split into
 backend batches of ``batch_size`` rows.  Its output must be staged to
@@ -18,7 +19,11 @@ once per run (see :func:`stage`).
 from __future__ import annotations
 
 import json
+import logging
+import urllib.request
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,6 +33,8 @@ from pyspark.sql import types as T
 
 from deskqa.session import ensure_importable
 
+LOG = logging.getLogger(__name__)
+
 # ---------------------------------------------------------------- encoders
 
 
@@ -99,32 +106,47 @@ def embed(df: DataFrame, text_col: str, encoder, batch_size: int = 64, out: str
 # ------------------------------------------------------------ chat backends
 
 
+class Answer(NamedTuple):
+    """Outcome of one request: ``answered`` or ``failed``, and how often it was sent."""
+
+    status: str
+    sends: int
+    text: str | None
+
+
 class EndpointBackend:
     """A chat-completions HTTP endpoint with schema-constrained output.
 
-    ``transport(url, payload) -> dict`` performs one POST and returns the
-    decoded response; the default uses ``urllib``.  Replace it to add
-    authentication, retries or a test double.
+    ``token`` is sent as a bearer authorization header.  A call that raises
+    is repeated until it was sent ``max_sends`` times; then that request
+    alone counts as failed.  ``transport(url, payload, headers) -> dict``
+    performs one POST and returns the decoded response; the default uses
+    ``urllib``.
     """
 
     def __init__(self, base_url: str, model: str, timeout: float = 600.0, transport=None,
-                 schema_name: str = "reply"):
+                 schema_name: str = "reply", token: str | None = None, max_sends: int = 3):
         self.base_url = base_url.rstrip("/")
         self.name = model
         self.timeout = timeout
-        self.transport = transport
+        self.transport = transport or self._urllib
         self.schema_name = schema_name
+        self.max_sends = max_sends
+        self._token = token
 
-    def _post(self, url, payload):
-        if self.transport is not None:
-            return self.transport(url, payload)
-        import urllib.request
-
-        req = urllib.request.Request(url, data=json.dumps(payload).encode("utf-8"),
-                                     headers={"Content-Type": "application/json"})
+    def _urllib(self, url, payload, headers):
+        req = urllib.request.Request(url, data=json.dumps(payload).encode("utf-8"), headers=headers)
         with urllib.request.urlopen(req, timeout=self.timeout) as resp:
             return json.loads(resp.read().decode("utf-8"))
 
+    def _answer(self, request) -> Answer:
+        for sends in range(1, self.max_sends + 1):
+            try:
+                return Answer("answered", sends, self._one(request))
+            except Exception as e:  # a transport may raise anything; the request is reported as failed
+                LOG.warning("chat request failed on send %d: %s", sends, type(e).__name__)
+        return Answer("failed", self.max_sends, None)
+
     def _one(self, r):
         payload = {
             "model": self.name,
@@ -137,18 +159,20 @@ class EndpointBackend:
                 "type": "json_schema",
                 "json_schema": {"name": self.schema_name, "schema": json.loads(r["response_schema"])},
             }
-        body = self._post(f"{self.base_url}/v1/chat/completions", payload)
+        headers = {"Content-Type": "application/json"}
+        if self._token:
+            headers["Authorization"] = f"Bearer {self._token}"
+        body = self.transport(f"{self.base_url}/v1/chat/completions", payload, headers)
         choices = (body or {}).get("choices") or []
         return ((choices[0] or {}).get("message") or {}).get("content") if choices else None
 
-    def complete(self, requests) -> list:
-        """One reply per request; a batch is sent concurrently and answered in order."""
-        if len(requests) <= 1:
-            return [self._one(r) for r in requests]
-        from concurrent.futures import ThreadPoolExecutor
+    def answers(self, requests) -> list[Answer]:
+        """One answer per request; a batch is sent concurrently and answered in order."""
+        with ThreadPoolExecutor(max_workers=max(1, len(requests))) as pool:
+            return list(pool.map(self._answer, requests))
 
-        with ThreadPoolExecutor(max_workers=len(requests)) as pool:
-            return list(pool.map(self._one, requests))
+    def complete(self, requests) -> list:
+        return [a.text for a in self.answers(requests)]
 
 
 def _ticket_text(request) -> str:
@@ -206,14 +230,15 @@ class StandInWriter:
 
 def generate(df: DataFrame, backend, batch_size: int = 16, concurrency: int | None = None,
              out: str = "generated_text") -> DataFrame:
-    """Add the backend's reply for each request row, batched per task.
+    """Add the backend's reply, its ``status`` and its ``sends`` to each request row.
 
     Rows need ``messages``, ``temperature``, ``max_tokens`` and
     ``response_schema``.  ``concurrency`` sets the number of parallel
     backend clients (tasks); by default the input partitioning is used.
     """
     ensure_importable(df.sparkSession)
-    schema = T.StructType(df.schema.fields + [T.StructField(out, T.StringType())])
+    schema = T.StructType(df.schema.fields + [T.StructField(out, T.StringType()), T.StructField("status", T.StringType()),
+                                           T.StructField("sends", T.IntegerType())])
     bs = batch_size
 
     def run(batches):
@@ -227,8 +252,11 @@ def generate(df: DataFrame, backend, batch_size: int = 16, concurrency: int | No
                     "temperature": r["temperature"], "max_tokens": r["max_tokens"],
                     "response_schema": r.get("response_schema"),
                 } for r in chunk]
-                replies.extend(backend.complete(requests))
-            pdf[out] = pd.Series(replies, index=pdf.index, dtype=object)
+                replies.extend(backend.answers(requests) if hasattr(backend, "answers")
+                               else (Answer("answered", 1, text) for text in backend.complete(requests)))
+            pdf[out] = pd.Series([a.text for a in replies], index=pdf.index, dtype=object)
+            pdf["status"] = pd.Series([a.status for a in replies], index=pdf.index, dtype=object)
+            pdf["sends"] = pd.Series([a.sends for a in replies], index=pdf.index, dtype="int32")
             yield pdf
 
     src = df.repartition(concurrency) if concurrency else df

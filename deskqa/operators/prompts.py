@@ -38,46 +38,45 @@ QA_SCHEMA = {
     "additionalProperties": False,
 }
 
+# Points a grader gives for each aspect of a ticket; they sum to 100.
+RUBRIC = {
+    "clarity": (30, "Can a reader tell what went wrong and where?"),
+    "completeness": (40, "Does the ticket record what ended the problem?"),
+    "depth": (20, "Does it go into technical particulars?"),
+    "reproducibility": (10, "Would the same steps help the next person?"),
+}
+RETIRED_SYSTEM_LIMIT = 30
+
 QUALITY_SYSTEM = (
-    "You review closed help-desk tickets of a computing centre and decide how well each one "
-    "would serve as a worked question-and-answer example. You answer with one JSON object."
+    "You grade support tickets as source material for a knowledge base. Add up these points:\n"
+    + "\n".join(f"{name} (0 to {points}): {what}" for name, (points, what) in RUBRIC.items())
+    + f"\nIf the ticket is about a system that no longer exists, the sum is at most {RETIRED_SYSTEM_LIMIT}."
 )
 
 QUALITY_INSTRUCTIONS = (
-    "Grade the ticket below from 0 to 100 and answer only with "
-    '{"score": <0-100>, "keep": <true|false>, "reason": "<one short sentence>"}.\n\n'
-    "Points:\n"
-    "- Clarity of the problem, up to 30: exact errors, versions and commands score high; "
-    "\"it does not work\" scores low.\n"
-    "- Completeness of the resolution, up to 40: concrete steps that fixed it score high; "
-    "\"resolved by user\" scores low.\n"
-    "- Technical depth, up to 20: specific settings and versions rather than general advice.\n"
-    "- Reproducibility, up to 10: someone else could follow it.\n\n"
-    "A ticket whose subject is a retired system scores at most 30; a passing mention of one "
-    "does not count. Keep the reason under twenty words.\n\n"
-    "Ticket:\n"
+    "Return a JSON object: `score` is the sum, `keep` says whether the ticket belongs in the knowledge base, "
+    f"`reason` explains it in {QUALITY_SCHEMA['properties']['reason']['maxLength']} characters or fewer.\n\nTicket:\n"
 )
 
 QA_SYSTEM = (
-    "You turn resolved help-desk tickets of a computing centre into records for a "
-    "question-and-answer knowledge base. Stay faithful to the ticket: report what the user "
-    "asked and what actually solved it, and add nothing that the ticket does not say."
+    "You write knowledge-base entries from support tickets. Everything in an entry has to be in its ticket."
 )
 
+
+def _limits(schema: dict) -> str:
+    """The schema's fields and sizes in words."""
+    return "; ".join(
+        f"`{name}`: {field['minItems']} to {field['maxItems']} keywords" if field["type"] == "array"
+        else f"`{name}`: up to {field['maxLength']} characters" for name, field in schema["properties"].items())
+
+
 QA_INSTRUCTIONS = (
-    "Write one JSON object with the keys question, answer, summary and tags.\n\n"
-    "question: the user's problem in their own voice, with the error, the system and what they "
-    "had already tried; at most 800 characters.\n"
-    "answer: the fix that worked, first, then anything that was tried and failed, using only "
-    "steps and commands found in the ticket. No e-mail addresses or personal paths; at most "
-    "6400 characters.\n"
-    "summary: one complete sentence naming the problem and the fix; at most 350 characters.\n"
-    "tags: one to eight short technical terms taken from the ticket.\n"
-    "Reply with the JSON object only, without code fences.\n\n"
+    f"Return a JSON object with these fields. {_limits(QA_SCHEMA)}. The question is what the ticket's author needed "
+    "to know, the answer is what the ticket says about it, and the summary is both in brief. Leave out who was "
+    "involved.\n\n"
 )
 
-DOCS_INTRO = ("Documentation that may be relevant (use it only where it matches the ticket, "
-              "and never add steps the ticket does not contain):\n")
+DOCS_INTRO = "Pages of the documentation on similar subjects, for terms and names only:\n"
 
 
 @dataclass(frozen=True)

@@ -28,14 +28,17 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskqa.session import ensure_importable
+from deskqa.operators.models import embed, stage
+from deskqa.session import ensure_importable, scratch_path
 
 # Bytes of chunk vectors that may be replicated to every task.
-BROADCAST_MAX_BYTES = 512 * 1024 * 1024
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 # Scores evaluated per NumPy product (query rows x chunk columns).
 PRODUCT_CELLS = 4_000_000
 RANK_DECIMALS = 12
@@ -49,34 +52,26 @@ HIT_SCHEMA = T.StructType([
 
 
 def _local_topk(qids, qmat, paths, chunk_nos, cmat, k):
-    """Top k per query row among the given chunks, ties by (path, chunk_no)."""
-    order = sorted(range(len(paths)), key=lambda j: (paths[j], chunk_nos[j]))
-    paths = [paths[j] for j in order]
-    chunk_nos = [chunk_nos[j] for j in order]
-    cmat = cmat[order] if len(order) else cmat
-    n_chunks = len(paths)
-    out_q, out_p, out_c, out_s = [], [], [], []
-    if n_chunks == 0 or len(qids) == 0:
-        return out_q, out_p, out_c, out_s
-    kk = min(k, n_chunks)
-    step = max(1, PRODUCT_CELLS // max(1, n_chunks))
+    """Top k per query row among the given chunks, ties by (path, chunk_no).
+
+    Returns the columns of :data:`HIT_SCHEMA`.
+    """
+    n, parts = len(paths), []
+    if not n or not len(qids):
+        return [], [], [], []
+    paths, chunk_nos, qids = np.asarray(paths, object), np.asarray(chunk_nos), np.asarray(qids, object)
+    order = np.array(sorted(range(n), key=lambda j: (paths[j], chunk_nos[j])))
+    kk, step = min(k, n), max(1, PRODUCT_CELLS // n)
     for start in range(0, len(qids), step):
-        scores = qmat[start:start + step] @ cmat.T
-        keys = np.round(scores, RANK_DECIMALS)
-        if kk < n_chunks:
-            part = np.argpartition(-keys, kk - 1, axis=1)[:, :kk]
-            floor = np.take_along_axis(keys, part, axis=1).min(axis=1)
-        for i in range(scores.shape[0]):
-            row = keys[i]
-            cand = np.arange(n_chunks) if kk == n_chunks else np.flatnonzero(row >= floor[i])
-            best = cand[np.lexsort((cand, -row[cand]))][:kk]
-            q = qids[start + i]
-            for j in best:
-                out_q.append(q)
-                out_p.append(paths[j])
-                out_c.append(int(chunk_nos[j]))
-                out_s.append(float(scores[i, j]))
-    return out_q, out_p, out_c, out_s
+        scores = qmat[start:start + step] @ cmat[order].T
+        # One whole number per pair: the rounded score, then the chunk's place.
+        keys = np.rint(scores * 10.0 ** RANK_DECIMALS).astype(np.int64) * n - np.arange(n)
+        best = np.argpartition(-keys, kk - 1, axis=1)[:, :kk]
+        parts.append((np.repeat(qids[start:start + step], kk), order[best.ravel()],
+                      np.take_along_axis(scores, best, axis=1).ravel()))
+    chosen = np.concatenate([x[1] for x in parts])
+    return (np.concatenate([x[0] for x in parts]), paths[chosen], chunk_nos[chosen],
+            np.concatenate([x[2] for x in parts]))
 
 
 def _matrix(series) -> np.ndarray:
@@ -122,6 +117,13 @@ def top_k_broadcast(queries: DataFrame, chunk_rows, k: int, encoder=None,
     return _rank(hits, k)
 
 
+def _largest(df: DataFrame, key: str | None) -> int:
+    """Rows of the largest group of ``key``, or all rows without one."""
+    if key is None:
+        return df.count()
+    return df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+
+
 def top_k_blocked(queries: DataFrame, chunks: DataFrame, k: int, query_block_rows: int = 20000,
                   chunk_block_rows: int = 20000, key: str | None = None) -> DataFrame:
     """Exact top k without replicating the chunk side to every task.
@@ -130,8 +132,7 @@ def top_k_blocked(queries: DataFrame, chunks: DataFrame, k: int, query_block_row
     ``key``, both sides carry that column and only equal keys meet.
     """
     ensure_importable(queries.sparkSession)
-    nq = queries.count()
-    nc = chunks.count()
+    nq, nc = _largest(queries, key), _largest(chunks, key)
     qb = max(1, math.ceil(nq / query_block_rows))
     cb = max(1, math.ceil(nc / chunk_block_rows))
     kcol = [key] if key else []
@@ -170,51 +171,25 @@ def top_k(queries: DataFrame, chunks: DataFrame, k: int = 3,
         return top_k_broadcast(queries, [(r.path, r.chunk_no, r.vec) for r in rows], k,
                                encoder, text_col)
     if encoder is not None:
-        from deskqa.operators.models import embed
-
         queries = embed(queries, text_col, encoder, out="vec", element_type="double")
     return top_k_blocked(queries, chunks, k)
 
 
-def _kmeans_centroids(sample: np.ndarray, n_clusters: int, iterations: int = 10,
-                      seed: int = 7) -> np.ndarray:
-    rng = np.random.default_rng(seed)
-    n_clusters = max(1, min(n_clusters, len(sample)))
-    cent = sample[rng.choice(len(sample), n_clusters, replace=False)].copy()
-    for _ in range(iterations):
-        assign = np.argmax(sample @ cent.T, axis=1)
-        for c in range(n_clusters):
-            members = sample[assign == c]
-            if len(members):
-                v = members.sum(axis=0)
-                norm = np.linalg.norm(v)
-                cent[c] = v / norm if norm > 0 else cent[c]
-    return cent
-
-
-def approx_top_k(queries: DataFrame, chunks: DataFrame, k: int = 3, n_probe: int | None = None,
-                 sample_rows: int = 20000, seed: int = 7) -> DataFrame:
+def approx_top_k(queries: DataFrame, chunks: DataFrame, k: int = 3, n_probe: int = 8,
+                 seed: int = 7) -> DataFrame:
     """Approximate top k with an inverted-file index over k-means centroids.
 
-    Centroids are trained on a bounded sample of chunk vectors (the only
-    data brought to the driver), chunks are assigned to their nearest
-    centroid, and each query is compared only with the chunks of its
-    ``n_probe`` most similar centroids (by default a quarter of the
-    centroids, at least 6).  Returned scores are exact inner products;
-    recall depends on ``n_probe``.
+    All chunk vectors train about sqrt(chunks) centroids; chunks are
+    assigned to their nearest one, and each query is compared only with the
+    chunks of its ``n_probe`` most similar centroids, however many there
+    are.  Returned scores are exact inner products.
     """
     n = chunks.count()
-    if n == 0:
+    if n < 4:
         return top_k_blocked(queries, chunks, k)
-    n_clusters = max(1, int(math.sqrt(n)))
-    fraction = min(1.0, sample_rows / n)
-    sample = _matrix([r.vec for r in chunks.sample(fraction=fraction, seed=seed)
-                      .select("vec").limit(sample_rows).collect()])
-    if len(sample) == 0:
-        sample = _matrix([r.vec for r in chunks.select("vec").limit(sample_rows).collect()])
-    cent = _kmeans_centroids(sample, n_clusters, seed=seed)
-    if n_probe is None:
-        n_probe = max(6, math.ceil(len(cent) / 4))
+    points = chunks.select(array_to_vector(F.col("vec").cast("array<double>")).alias("features"))
+    centres = KMeans(k=max(2, math.isqrt(n)), maxIter=10, seed=seed).fit(points).clusterCenters()
+    cent = np.array([c / (np.linalg.norm(c) or 1.0) for c in centres])
     probes = min(n_probe, len(cent))
     shared = chunks.sparkSession.sparkContext.broadcast(cent)
 
@@ -237,7 +212,7 @@ def approx_top_k(queries: DataFrame, chunks: DataFrame, k: int = 3, n_probe: int
     c = chunks.withColumn("cluster", nearest_one("vec"))
     q = queries.withColumn("cluster", F.explode(nearest("vec")))
     # A chunk lives in one cluster, so the per-query merge sees no repeats.
-    hits = top_k_blocked(q, c, k, key="cluster")
+    hits = stage(top_k_blocked(q, c, k, key="cluster"), scratch_path(chunks.sparkSession, "approximate-hits"))
     # Queries whose probed lists held fewer than min(k, chunks) chunks are
     # answered exactly instead, so every query gets its full hit list.
     full = hits.groupBy("qid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min(k, n))

@@ -183,6 +183,27 @@ def doc_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                               for c in ("chunks", "hits", "first_hits")]))
 
 
+def stale_docs_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages retrieved for tickets opened after the page was last modified.
+
+    Dates are compared as text in UTC, as tickets hold them.
+    """
+    utc = F.to_utc_timestamp("modification_time", F.current_timezone())
+    modified = read_table(spark, tables_dir, "doc_pages").select(
+        "path", F.col("modification_time").alias("modified_at"),
+        F.date_format(utc, "yyyy-MM-dd HH:mm:ss").alias("modified"))
+    opened = read_table(spark, tables_dir, "tickets").select(
+        "source_path", norm("incident_fields.opened_at").alias("opened"))
+    pairs = _hits(spark, tables_dir).select("source_path", "path").distinct()
+    later = F.col("opened") > F.col("modified")
+    counts = pairs.join(opened, "source_path").join(modified, "path").groupBy("path", "modified_at").agg(
+        F.count("*").alias("tickets"), F.count_if(later).alias("later_tickets"),
+        F.max(F.when(later, F.col("opened"))).alias("last_opened"))
+    return counts.where("later_tickets > 0").join(
+        page_metadata(spark, tables_dir).select("path", "title"), "path").select(
+        "path", "title", "modified_at", "tickets", "later_tickets", "last_opened")
+
+
 def refresh_chunk_index(spark: SparkSession, files: DataFrame, index_path: str,
                         encoder=None) -> DataFrame:
     """Bring a saved index up to date with the docs tree.

@@ -37,27 +37,29 @@ from deskqa.sources.tables import read_table
 @dataclass(frozen=True)
 class DatasetConfig:
     context_chars: int = CONTEXT_CHARS
-    batch_size: int = 16
     threshold: int = R.QUALITY_THRESHOLD
     quality: StageParams = QUALITY_PARAMS
     qa: StageParams = QA_PARAMS
     top_k: int = 3
-    concurrency: int | None = None
     waves: int = 4
     limit: int | None = None
 
     def validate(self) -> None:
         if not 0 <= self.threshold <= 100:
             raise ValueError("threshold must be within 0..100")
-        if self.context_chars <= 0 or self.batch_size <= 0 or self.top_k <= 0 or self.waves <= 0:
-            raise ValueError("context_chars, batch_size, top_k and waves must be positive")
+        if self.context_chars <= 0 or self.top_k <= 0 or self.waves <= 0:
+            raise ValueError("context_chars, top_k and waves must be positive")
         for p in (self.quality, self.qa):
             if p.max_tokens <= 0 or p.temperature < 0:
                 raise ValueError("invalid sampling parameters")
 
 
 class LiveReplies:
-    """Replies from a chat backend, one call per request row."""
+    """Replies from a chat backend, one call per request row.
+
+    Failed requests give no row, so a later run over the same stage folder
+    asks for them again and for nothing else.
+    """
 
     def __init__(self, backend, batch_size: int = 16, concurrency: int | None = None):
         self.backend = backend
@@ -65,8 +67,9 @@ class LiveReplies:
         self.concurrency = concurrency
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        return generate(requests, self.backend, self.batch_size, self.concurrency).select(
-            "source_path", "generated_text")
+        wanted = requests.select("source_path", "messages", "response_schema", "temperature", "max_tokens")
+        return generate(wanted, self.backend, self.batch_size, self.concurrency).where(
+            F.col("status") == "answered").select("source_path", "generated_text")
 
 
 class RecordedReplies:
@@ -145,12 +148,13 @@ def run_qa_dataset(spark: SparkSession, tickets: DataFrame, quality_source, qa_s
         tickets = tickets.orderBy("source_path").limit(config.limit)
     base = with_ticket_context(tickets.select("source_path", "incident_fields", "metadata",
                                               "discussions"), config.context_chars)
-    identity = D.ticket_identity(base).join(base.select("source_path", "ticket_context"), "source_path")
+    identity = D.ticket_identity(base, "ticket_context")
     quality = staged_replies(build_quality_requests(identity, config.context_chars, config.quality),
                              quality_source, f"{stage_dir}/quality", config.waves)
     verdicts = D.per_ticket_verdicts(
         R.with_quality_verdict(quality, config.threshold).withColumn("request_id", F.lit(0)))
-    scored = D.with_verdicts(identity, verdicts)
+    # Scores feed both tables and the report, so they are written once.
+    scored = stage(D.with_verdicts(identity, verdicts), scratch_path(spark, "scored-tickets"))
     rejected = D.rejected_records(scored)
     if rejected_dir:
         write_rejected(rejected, rejected_dir, overwrite)

@@ -142,3 +142,18 @@ def test_failed_index_build_keeps_the_saved_index(spark, tables):
     rest = files.where("path not like '%index.md'")
     fresh = {(r.path, r.chunk_no) for r in jobs.refresh_chunk_index(spark, rest, path).collect()}
     assert fresh == {(r.path, r.chunk_no) for r in jobs.build_index_table(spark, rest).collect()}
+
+
+def test_stale_docs_follow_from_the_hits(spark, tables):
+    opened = {t["source_path"]: plain.norm((t["incident_fields"] or {}).get("opened_at")) for t in rows_of(tables, "tickets")}
+    modified = {p["path"]: p["modification_time"].strftime("%Y-%m-%d %H:%M:%S") for p in rows_of(tables, "doc_pages")}
+    pages = {}
+    for r in jobs.top_k_chunks(spark, tables).collect():
+        pages.setdefault(r.path, set()).add(r.source_path)
+    want = {}
+    for path, tickets in pages.items():
+        later = [opened[t] for t in tickets if opened[t] > modified[path]]
+        if later:
+            want[path] = (len(tickets), len(later), max(later))
+    got = {r.path: (r.tickets, r.later_tickets, r.last_opened) for r in jobs.stale_docs_report(spark, tables).collect()}
+    assert got == want

@@ -28,7 +28,7 @@ def test_quality_requests(spark, tables):
 
 def test_endpoint_backend_batches_every_row_once(spark, tables):
     # The transport stands in for an HTTP endpoint; the reply is made up for the test.
-    def transport(url, payload):
+    def transport(url, payload, headers):
         assert url.endswith("/v1/chat/completions")
         assert payload["response_format"]["type"] == "json_schema"
         n = len(payload["messages"][-1]["content"])
