@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from deskqa.llm.staging import staged
 
 # A word that holds a digit, tried at word starts only.
-VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*+"
+VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 FIELD = "<*>"
 # Leaves are first told apart by so many buckets: a bound on what is broadcast.
 LEAF_BUCKETS = 1 << 20
@@ -30,15 +30,16 @@ def _text_lines(text: str) -> Column:
 
 
 def _parsed(docs: DataFrame, doc_id: str, text: str, depth: int) -> DataFrame:
-    """Each line with a word: its place, masked form and leaf of the tree."""
+    """Each line that is not blank: its place, masked form and leaf of the tree."""
     lines = docs.where(F.col(doc_id).isNotNull()).select(
-        F.col(doc_id).alias("doc"), F.posexplode(_text_lines(text)).alias("line_no", "line"))
-    masked = lines.select("doc", "line_no", F.regexp_replace(F.trim(F.regexp_replace("line", r"\s+", " ")),
-                                                             VARIABLE, FIELD).alias("masked")).where("masked != ''")
-    words = masked.withColumn("words", F.split("masked", " "))
-    return words.select("doc", "line_no", "masked", "words",
-                        F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf"),
-                        F.xxhash64("masked").alias("shape"))
+        F.col(doc_id).alias("doc"), F.posexplode(_text_lines(text)).alias("line_no", "line")).select(
+        "doc", "line_no", F.btrim("line", F.lit(" \t\r")).alias("line")).where("line != ''")
+    masked = lines.select("doc", "line_no", F.when(
+        F.col("line").rlike("[0-9]"), F.regexp_replace("line", VARIABLE, FIELD)).otherwise(F.col("line")).alias("masked"))
+    spaces = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit("")))
+    return masked.select("doc", "line_no", "masked",
+                         F.xxhash64(spaces, F.substring_index("masked", " ", depth)).alias("leaf"),
+                         F.xxhash64("masked").alias("shape"))
 
 
 def _generalised(docs: DataFrame, shapes: DataFrame, doc_id: str, text: str, depth: int, min_docs: int,
@@ -50,8 +51,8 @@ def _generalised(docs: DataFrame, shapes: DataFrame, doc_id: str, text: str, dep
     bucket = F.pmod("leaf", F.lit(LEAF_BUCKETS))
     lines = _parsed(docs, doc_id, text, depth).join(
         F.broadcast(varied.select(bucket.alias("bucket")).distinct()), F.col("bucket") == bucket, "left_semi")
-    members = lines.join(varied, "leaf", "left_semi").select("leaf", "shape", "words").dropDuplicates(["leaf", "shape"])
-    places = staged(members.select("leaf", "shape", F.posexplode("words").alias("at", "word"))
+    members = lines.join(varied, "leaf", "left_semi").groupBy("leaf", "shape").agg(F.first("masked").alias("masked"))
+    places = staged(members.select("leaf", "shape", F.posexplode(F.split("masked", " ")).alias("at", "word"))
                     .withColumn("word", F.xxhash64("at", "word")).drop("at"), "line-words")
     common = places.groupBy("leaf", "word").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs)
     kept = common.select("leaf", "word", F.lit(True).alias("fixed"))
