@@ -116,7 +116,7 @@ def _models(texts: DataFrame, prior_rows: int) -> DataFrame:
 
     chunks = (texts.join(groups, ["lang", "source"])
               .withColumn("chunk", F.pmod(F.xxhash64("doc_id", "shape"), "chunks"))
-              .groupBy("lang", "source", "chunk")
+              .repartition("lang", "source", "chunk").groupBy("lang", "source", "chunk")
               .applyInPandas(estimate, "lang string, source string, n bigint, estimate array<double>"))
     parts = range(d + d * d)
     sums = [F.sum(F.col("estimate")[k] * F.col("n")).alias(f"e{k}") for k in parts]
