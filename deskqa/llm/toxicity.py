@@ -28,6 +28,7 @@ CATEGORY_WORDS = {
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
 }
 OVERALL = "toxic"
+_GROUPS = {f"<{name}>".encode(): {w.encode() for w in group} for name, group in CATEGORY_WORDS.items()}
 
 
 # Word beginnings of these lengths in bytes count as features beside whole
@@ -36,11 +37,12 @@ STEMS = (4, 5, 6, 7, 8)
 
 
 def terms(text: bytes) -> Counter:
-    """The distinct words of a text, and their beginnings with the number of words that share them."""
+    """The distinct words of a text, and with how many of them share it each word beginning and category."""
     words = set(plain_words(text))
     found = Counter(words)
     for n in STEMS:
         found.update(w[:n] + b"*" for w in words if len(w) > n)
+    found.update({name: hits for name, group in _GROUPS.items() if (hits := len(words & group))})
     return found
 
 
@@ -87,7 +89,7 @@ def _telling_words(sample: DataFrame, words: int, least_docs: int) -> list[bytes
 
 
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-          train_rows: int = 10_000, words: int = 200, least_docs: int = 5, folds: int = 5) -> Chain:
+          train_rows: int = 10_000, words: int = 200, least_docs: int = 5, folds: int = 5, ridge: float = 0.2) -> Chain:
     """Fit the chain on at most ``train_rows`` labelled documents.
 
     Without labels every model is a constant low probability.
@@ -95,7 +97,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     ensure_importable(docs.sparkSession)
     sample = labelled_sample(docs.select(doc_id, utf8(text).alias("text")), labels, label, train_rows, doc_id) \
         .select("text", (F.col("label") > 0).cast("double").alias("label"))
-    seeds = [w.encode() for group in CATEGORY_WORDS.values() for w in group]
+    seeds = [*_GROUPS, *(w for group in _GROUPS.values() for w in sorted(group))]
     known = list(dict.fromkeys(seeds + _telling_words(sample, words, least_docs)))
     categories = (*CATEGORY_WORDS, OVERALL)
     chain = Chain({w: k for k, w in enumerate(known)}, categories, [])
@@ -111,8 +113,11 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         row[list(hits)] = 1
     targets = [x[:, [chain.words[w.encode()] for w in group]].any(1) for group in CATEGORY_WORDS.values()]
     for y in (*targets, rows["label"].to_numpy() > 0):
-        chain.weights.append(linear.fit(x, y.astype(float)))
-        x = np.column_stack([x, linear.out_of_fold(x, y.astype(float), folds)])
+        weights = linear.fit(x, y.astype(float), ridge)
+        if not len(rows):  # nothing is known to be toxic
+            weights[-1] = linear.logit(np.array(0.0))
+        chain.weights.append(weights)
+        x = np.column_stack([x, linear.out_of_fold(x, y.astype(float), folds, ridge)])
     return chain
 
 
