@@ -102,11 +102,11 @@ def export_number(obj: Column) -> Column:
 
 
 def classify_exports(files: DataFrame, rules: RuleSet, root_mode: str = "relative",
-                     root: str = "") -> DataFrame:
+                     root: str = "", keep_attachments: bool = False) -> DataFrame:
     """One row per considered file: path, outcome, failed_rule, incident_number, record.
 
     ``record`` is the JSON text to write (null unless written): the parsed
-    object without ``attachments`` and with ``source_path`` stamped, either
+    object without ``attachments`` (unless ``keep_attachments``) and with ``source_path`` stamped, either
     the path relative to the export root or ``root`` + path as discovered.
     """
     parsed = parse_files(files).withColumn(RULE_INPUT, rule_inputs(incident_view(F.col("obj"))))
@@ -121,14 +121,14 @@ def classify_exports(files: DataFrame, rules: RuleSet, root_mode: str = "relativ
         "path", "modification_time", "obj", outcome.alias("outcome"),
         F.when(F.col("error").isNull(), F.col("_rule")).alias("failed_rule"),
         F.when(F.col("error").isNull(), export_number(F.col("obj"))).alias("incident_number"))
-    record = F.to_json(stamped_record(F.col("obj"), source))
+    record = F.to_json(stamped_record(F.col("obj"), source, keep_attachments))
     return staged.select("path", "modification_time", "outcome", "failed_rule", "incident_number",
                          F.when(F.col("outcome") == "written", record).alias("record"))
 
 
-def stamped_record(obj: Column, source_path: Column) -> Column:
-    """The object without ``attachments``, with ``source_path`` replaced."""
-    entries = F.map_filter(without_attachments(obj), lambda k, v: k != "source_path")
+def stamped_record(obj: Column, source_path: Column, keep_attachments: bool = False) -> Column:
+    """The object, usually without ``attachments``, with ``source_path`` replaced."""
+    entries = F.map_filter(top_level(obj) if keep_attachments else without_attachments(obj), lambda k, v: k != "source_path")
     as_variant = F.try_variant_get(F.to_variant_object(F.array(source_path)), "$[0]", "variant")
     stamp = F.create_map(F.lit("source_path"), as_variant)
     return F.map_concat(entries, stamp)

@@ -48,6 +48,9 @@ KNOWN_LISTS = (
     ("auto_generated", "reject_if_short_description_matches"),
 )
 
+# States kept by a rule set that names none.
+DEFAULT_STATES = frozenset({"closed", "resolved"})
+
 _PY_WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 
@@ -61,7 +64,7 @@ class RuleSet:
 
     name: str
     min_opened_date: str = ""
-    allowed_states: frozenset = frozenset({"closed", "resolved"})
+    allowed_states: frozenset = DEFAULT_STATES
     allowed: dict = field(default_factory=dict)
     rejected: dict = field(default_factory=dict)
     title_patterns: tuple = ()

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskqa.operators.docs import ASSET_FOLDERS
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def _qualified(spark: SparkSession, root: str) -> str:
     jvm = spark.sparkContext._jvm
@@ -23,6 +25,13 @@ def _qualified(spark: SparkSession, root: str) -> str:
     return fs.makeQualified(path).toString().rstrip("/") + "/"
 
 
+def relative_path(spark: SparkSession, root: str) -> Column:
+    """The ``path`` column without the folder ``root``."""
+    prefix = _qualified(spark, root)
+    path = F.col("path")
+    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+
+
 def read_binary_tree(spark: SparkSession, root: str, glob: str | None = None,
                      recursive: bool = True) -> DataFrame:
     """Files under ``root`` with paths relative to it.
@@ -35,9 +44,7 @@ def read_binary_tree(spark: SparkSession, root: str, glob: str | None = None,
         reader = reader.option("pathGlobFilter", glob)
     prefix = _qualified(spark, root)
     raw = reader.load(root)
-    rel = F.when(F.col("path").startswith(prefix),
-                 F.substring(F.col("path"), len(prefix) + 1, 1 << 30)).otherwise(F.col("path"))
-    found = raw.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
+    found = raw.select(relative_path(spark, root).alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
     names = [(unquote(name).replace("file:///", "file:/", 1).removeprefix(prefix),) for name in raw.inputFiles()]
     listed = spark.createDataFrame(names, "path string")
     empty = listed.join(found.select("path"), "path", "left_anti").select(

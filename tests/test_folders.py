@@ -62,3 +62,20 @@ def test_ticket_details(spark, tables):
         assert r.customer_facing_comments == "\n\n".join(
             plain.norm(e.get("text")) for e in entries if e is not None and plain.norm(e.get("text")))
 
+
+def test_export_stream_reads_a_folder(spark):
+    from deskqa.streaming.ingest import export_file_stream, read_outcomes, start_ingest_stream
+
+    # Two export files made up for the test.
+    root, out = tempfile.mkdtemp(prefix="exports-"), tempfile.mkdtemp(prefix="stream-out-")
+    os.makedirs(f"{root}/2024-01")
+    for name, text in (("INC1.json", '{"incident_fields": {"state": "Closed"}, "attachments": [1]}'), ("INC2.json", "[")):
+        with open(f"{root}/2024-01/{name}", "w") as f:
+            f.write(text)
+    start_ingest_stream(export_file_stream(spark, root), RuleSet("defaults"), out, f"{out}/checkpoint").awaitTermination()
+    assert {r.path: r.outcome for r in read_outcomes(spark, out).collect()} == {
+        "2024-01/INC1.json": "written", "2024-01/INC2.json": "parse_error"}
+    kept = ingest_jobs.ingest_export_folder(spark, f"{root}/2024-01", RuleSet("defaults"), f"{out}/kept",
+                                            recursive=False, keep_attachments=True)
+    assert kept.report.first().written == 1
+    assert '"attachments":[1]' in spark.read.text(f"{out}/kept").first().value
