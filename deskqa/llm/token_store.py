@@ -14,7 +14,10 @@ each written partition starts.
 
 from __future__ import annotations
 
-from itertools import accumulate
+import os
+import re
+from array import array
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -73,30 +76,61 @@ def pick(chunks: list[bytes], flags: list[bytes], ranks: list[bytes], at: int) -
     return value
 
 
+# A full stop or comma between a letter and white space is a word by itself.
+_LONE_MARK = re.compile(rb"([.,])(?<=[a-zA-Z][.,])(?=\s|$)")
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer to which white space only separates words.
+    """Encodes texts with a tokenizer to which case and white space do not matter.
 
     The ids of a word do not depend on its neighbours then, so each
-    distinct word is encoded once and remembered, up to ``remember`` words.
+    distinct word is encoded once and remembered.  When ``remember`` words
+    are known, those not met again since the last time are forgotten.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 400_000):
+    def __init__(self, tokenizer_json: str, remember: int = 600_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.remember = remember
+        # Ids that end a run of letters, if the vocabulary marks them.
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[k for token, k in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
-
-    def __call__(self, text: bytes) -> bytes:
-        words = text.split()
-        new = list({w for w in words if w not in self.known})
-        if len(self.known) + len(new) > self.remember:
-            self.known = {}
-            new = list(set(words))
-        for at in range(0, len(new), 1000):
-            part = new[at:at + 1000]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part],
-                                                                      add_special_tokens=False)):
-                self.known[word] = np.array(e.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        self.older: dict[bytes, bytes] = {}
+
+    def _words(self, text: bytes) -> list[bytes]:
+        if b"<|" not in text:  # names of special tokens have a case
+            text = text.lower()
+        return _LONE_MARK.sub(rb" \1", text).split()
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        split = [self._words(text) for text in texts]
+        if len(self.known) > self.remember:
+            self.known, self.older = {}, self.known
+        new = []
+        for word in set(chain.from_iterable(split)).difference(self.known):
+            if word in self.older:
+                self.known[word] = self.older[word]
+            else:
+                new.append(word)
+        for at in range(0, len(new), 5000):
+            self._learn(new[at:at + 5000])
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Encode new words: runs of letters as one text, which is faster, others one by one."""
+        texts = [w.decode() for w in new]
+        letters = [k for k, text in enumerate(texts) if text.isalpha()]
+        if letters:
+            ids = self._encode([" ".join([texts[k] for k in letters])])[0]
+            ends = 4 * (np.flatnonzero(self.last[np.frombuffer(ids, "<u4")]) + 1)
+            if len(ends) == len(letters):
+                ends = ends.tolist()
+                self.known.update((new[k], ids[a:b]) for k, a, b in zip(letters, [0, *ends], ends))
+        rest = [k for k, word in enumerate(new) if word not in self.known]
+        self.known.update(zip([new[k] for k in rest], self._encode([texts[k] for k in rest])))
 
 
 class TextEncoder:
@@ -105,8 +139,25 @@ class TextEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
-    def __call__(self, text: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        return [array("I", self.tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+                for text in texts]
+
+
+def _portions(texts: list[bytes], size: int = 1_000_000):
+    """Slices of about ``size`` bytes, at least one text each."""
+    first = held = 0
+    for k, text in enumerate(texts):
+        held += len(text)
+        if held >= size:
+            yield slice(first, k + 1)
+            first, held = k + 1, 0
+    yield slice(first, len(texts))
+
+
+def _one_thread() -> None:
+    """Spark runs a task per core; threads inside a task would only take memory."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, doc_id: str = "doc_id",
@@ -126,6 +177,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, d
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches):
+        _one_thread()
         encode, part = encoder(vocabulary.value), TaskContext.get().partitionId()
         number = first = size = 0
         ids, texts = [], []
@@ -137,9 +189,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, d
             return pd.DataFrame([row], columns=[c.split()[0] for c in SEGMENT.split(", ")])
 
         for batch in batches:
-            for key, value in zip(batch["doc_id"], batch["text"]):
+            keys, values = batch["doc_id"].tolist(), batch["text"].tolist()
+            encoded = (x for part_of in _portions(values) for x in encode(values[part_of]))
+            for key, tokens in zip(keys, encoded):
                 ids.append(None if key is None else int(key))
-                texts.append(encode(value) + end)
+                texts.append(tokens + end)
                 size += len(texts[-1]) // 4
                 if size >= segment_tokens:
                     yield close()
@@ -176,12 +230,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             for r in batch.itertuples():
                 ids = unpack(list(r.chunks), list(r.flags)).tobytes()
                 firsts = [0, *r.ends[:-1]]
-                yield pd.DataFrame({"doc_id": pd.array(list(r.doc_ids), "Int64"),
+                yield pd.DataFrame({"doc_id": pd.array([None if k is None else int(k) for k in r.doc_ids], "Int64"),
                                     "start": r.start + np.array(firsts, np.int64),
                                     "n_tokens": np.array(r.ends, np.int64) - firsts,
                                     "ids": [ids[4 * a:4 * b] for a, b in zip(firsts, r.ends)]})
 
-    return (_segments(spark, path).select("start", "doc_ids", "ends", "chunks", "flags")
+    # Ids go to Python as text: beside nulls, pandas would round large numbers.
+    return (_segments(spark, path).select("start", F.col("doc_ids").cast("array<string>"), "ends", "chunks", "flags")
             .mapInPandas(documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary"))
 
 
