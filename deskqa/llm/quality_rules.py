@@ -70,7 +70,8 @@ def _words_in_repeats(words: list[bytes]) -> int:
     return covered
 
 
-def robust_estimate(x: np.ndarray, core: float = 0.75, starts: int = 4, steps: int = 30) -> tuple[np.ndarray, np.ndarray]:
+def robust_estimate(x: np.ndarray, core: float = 0.75, starts: int = 4,
+                    steps: int = 30) -> tuple[np.ndarray, np.ndarray]:
     """Centre and covariance of the ``core`` share of rows with the least determinant."""
     n, d = x.shape
     h = max(1, int(np.ceil(core * n)))
@@ -141,9 +142,9 @@ def with_quality_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     ``base_failed`` marks texts under ``least_words`` words or with over
     ``most_repeated`` percent of words in repeated passages; the others are
     kept up to a Mahalanobis distance of ``farthest``, which one normal text in
-    ten thousand exceeds.  Null and empty texts
-    have no words and fail.  Null languages and sources form groups of
-    their own; repeated rows are judged alike; an empty table gives no rows.
+    ten thousand exceeds.  Null and empty texts have no words and fail.  Null
+    languages and sources form groups of their own; repeated rows are judged
+    alike; an empty table gives no rows.
     """
     ensure_importable(docs.sparkSession)
 

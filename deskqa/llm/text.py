@@ -6,7 +6,6 @@ bytes and is split by C routines of ``bytes``; null counts as empty text.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +37,3 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
-
-
-def rows(values: list[tuple], columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(values, columns=columns)
