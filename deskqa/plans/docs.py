@@ -164,8 +164,8 @@ def build_docs_index(spark: SparkSession, tables_dir: str, out: str | None = Non
     encoder = encoder or _encoder()
     out = out or scratch_path(spark, "docs-index")
     table = build_index_table(spark, read_table(spark, tables_dir, "doc_pages"), encoder)
-    return write_chunk_index(table, out).select("path", "chunk_no", "url", "page_title", "section_heading", "text", "model",
-                        "embedding")
+    return write_chunk_index(table, out).select("path", "chunk_no", "url", "page_title", "section_heading",
+                                                "text", "model", "embedding")
 
 
 def save_chunk_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def read_binary_tree(spark: SparkSession, root: str, glob: str | None = None,
         reader = reader.option("pathGlobFilter", glob)
     prefix = _qualified(spark, root)
     raw = reader.load(root)
-    found = raw.select(relative_path(spark, root).alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
+    found = raw.select(relative_path(spark, root).alias("path"),
+                       F.col("modificationTime").alias("modification_time"), "length", "content")
     names = [(unquote(name).replace("file:///", "file:/", 1).removeprefix(prefix),) for name in raw.inputFiles()]
     listed = spark.createDataFrame(names, "path string")
     empty = listed.join(found.select("path"), "path", "left_anti").select(
