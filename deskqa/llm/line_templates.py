@@ -3,9 +3,10 @@
 Lines are parsed into a tree of fixed depth: first by their number of words,
 then by their leading words; words with digits are variable fields from the
 start.  In a leaf, a word that few lines have at its place is a variable
-field too.  What remains fixed is the line's template.  Lines of a template
-that recurs across documents are boilerplate: the document with the smallest
-id keeps them, so no passage is lost, and all others drop them.
+field too.  What remains fixed is the line's template.  Lines that two
+documents share as they are, and lines of a template that recurs across
+documents, are boilerplate: the document with the smallest id keeps them, so
+no passage is lost, and all others drop them.
 
 All steps are DataFrame operations.  Lines travel as hashes; only lines of
 leaves that hold several different rare lines are read again as text.
@@ -30,14 +31,14 @@ def _text_lines(text: str) -> Column:
 
 
 def _parsed(docs: DataFrame, doc_id: str, text: str, depth: int) -> DataFrame:
-    """Each line that is not blank: its place, masked form and leaf of the tree."""
+    """Each line that is not blank: its place, hash, masked form and leaf of the tree."""
     lines = docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).alias("doc"), F.posexplode(_text_lines(text)).alias("line_no", "line")).select(
         "doc", "line_no", F.btrim("line", F.lit(" \t\r")).alias("line")).where("line != ''")
-    masked = lines.select("doc", "line_no", F.when(
+    masked = lines.select("doc", "line_no", F.xxhash64("line").alias("exact"), F.when(
         F.col("line").rlike("[0-9]"), F.regexp_replace("line", VARIABLE, FIELD)).otherwise(F.col("line")).alias("masked"))
     spaces = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit("")))
-    return masked.select("doc", "line_no", "masked",
+    return masked.select("doc", "line_no", "exact", "masked",
                          F.xxhash64(spaces, F.substring_index("masked", " ", depth)).alias("leaf"),
                          F.xxhash64("masked").alias("shape"))
 
@@ -75,20 +76,23 @@ def drop_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                         min_docs: int = 3, fixed_share: float = 0.7) -> DataFrame:
     """Per document ``(doc_id, text, n_lines, n_dropped)``, the text without boilerplate lines.
 
-    A template counts if lines of at least ``min_docs`` documents follow it
-    and at least ``fixed_share`` of its words are fixed.  Blank lines stay.
+    The same line in two documents is boilerplate.  A template counts if
+    lines of at least ``min_docs`` documents follow it and at least
+    ``fixed_share`` of its words are fixed.  Blank lines stay.
     A null text stays null with one (empty) line; rows without id stay
     unchanged and do not count; repeated rows of an id are one document.
     An empty table gives no rows.
     """
-    lines = staged(_parsed(docs, doc_id, text, depth).select("doc", "line_no", "leaf", "shape"), "lines")
+    lines = staged(_parsed(docs, doc_id, text, depth).select("doc", "line_no", "exact", "leaf", "shape"), "lines")
+    copies = lines.groupBy("exact").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     shapes = lines.groupBy("leaf", "shape").agg(F.count("*").alias("n"))
     templates = shapes.where(F.col("n") >= min_docs).select("shape", F.col("shape").alias("template")).unionByName(
         _generalised(docs, shapes, doc_id, text, depth, min_docs, fixed_share)).dropDuplicates(["shape"])
     matched = staged(lines.select("doc", "line_no", "shape").join(templates, "shape").drop("shape"), "templates")
     recurring = (matched.groupBy("template").agg(F.count_distinct("doc").alias("docs"), F.min("doc").alias("first"))
                  .where(F.col("docs") >= min_docs).select("template", "first"))
-    dropped = (matched.join(recurring, "template").where("doc > first").groupBy("doc")
+    dropped = (matched.join(recurring, "template").where("doc > first").select("doc", "line_no")
+               .unionByName(lines.join(copies, "exact").where("doc > first").select("doc", "line_no")).groupBy("doc")
                .agg(F.array_sort(F.collect_set("line_no")).alias("dropped")))
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(
         dropped, F.col("doc_id") == F.col("doc"), "left").select(

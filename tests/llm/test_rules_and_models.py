@@ -65,6 +65,13 @@ def test_recurring_templates_are_dropped_after_their_first_document(spark):
     assert line_templates.drop_template_lines(docs.limit(0)).count() == 0
 
 
+def test_a_line_of_two_documents_is_dropped_from_the_second(spark):
+    shared = prose(1, 60)
+    texts = [f"{prose(2, 20)}\n{shared}", prose(3, 20), f"{shared}\n{prose(4, 20)}", f"{prose(5, 9)}\n{prose(5, 9)}"]
+    found = by_id(line_templates.drop_template_lines(documents(spark, texts)))
+    assert [found[k].text for k in range(4)] == [texts[0], texts[1], prose(4, 20), texts[3]]
+
+
 def test_raking_meets_all_marginals():
     cells = [(s, g) for s in "abc" for g in "xy"]
     tokens = np.array([500.0, 100, 80, 90, 60, 70])
