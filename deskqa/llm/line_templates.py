@@ -24,6 +24,9 @@ VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 FIELD = "<*>"
 # Leaves are first told apart by so many buckets: a bound on what is broadcast.
 LEAF_BUCKETS = 1 << 20
+# A word is fixed if at least this share of its leaf's different lines have it,
+# so the same text gives the same templates in a small and in a large corpus.
+COMMON_SHARE = 0.2
 
 
 def _text_lines(text: str) -> Column:
@@ -46,16 +49,18 @@ def _parsed(docs: DataFrame, doc_id: str, text: str, depth: int) -> DataFrame:
 def _generalised(docs: DataFrame, shapes: DataFrame, doc_id: str, text: str, depth: int, min_docs: int,
                  fixed_share: float) -> DataFrame:
     """Templates ``(shape, template)`` of lines that differ in some fields."""
-    rare = shapes.where(F.col("n") < min_docs)
-    varied = staged(rare.groupBy("leaf").agg(F.count("*").alias("shapes")).where(F.col("shapes") >= min_docs)
-                    .select("leaf"), "leaves")
+    rare = F.count_if(F.col("n") < min_docs)
+    varied = staged(shapes.groupBy("leaf").agg(F.count("*").alias("size"), rare.alias("rare"))
+                    .where(F.col("rare") >= min_docs).select("leaf", "size"), "leaves")
     bucket = F.pmod("leaf", F.lit(LEAF_BUCKETS))
     lines = _parsed(docs, doc_id, text, depth).join(
         F.broadcast(varied.select(bucket.alias("bucket")).distinct()), F.col("bucket") == bucket, "left_semi")
-    members = lines.join(varied, "leaf", "left_semi").groupBy("leaf", "shape").agg(F.first("masked").alias("masked"))
-    places = staged(members.select("leaf", "shape", F.posexplode(F.split("masked", " ")).alias("at", "word"))
+    members = lines.join(varied, "leaf").groupBy("leaf", "shape").agg(
+        F.first("masked").alias("masked"), F.first("size").alias("size"))
+    places = staged(members.select("leaf", "size", "shape", F.posexplode(F.split("masked", " ")).alias("at", "word"))
                     .withColumn("word", F.xxhash64("at", "word")).drop("at"), "line-words")
-    common = places.groupBy("leaf", "word").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs)
+    common = places.groupBy("leaf", "word").agg(F.count("*").alias("n"), F.first("size").alias("size")).where(
+        (F.col("n") > 1) & (F.col("n") >= F.col("size") * COMMON_SHARE))
     kept = common.select("leaf", "word", F.lit(True).alias("fixed"))
     return (places.join(kept, ["leaf", "word"], "left").groupBy("leaf", "shape")
             .agg(F.bit_xor(F.when(F.col("fixed"), F.col("word"))).alias("words"),

@@ -72,6 +72,13 @@ def test_a_line_of_two_documents_is_dropped_from_the_second(spark):
     assert [found[k].text for k in range(4)] == [texts[0], texts[1], prose(4, 20), texts[3]]
 
 
+def test_fields_stay_variable_in_a_large_corpus(spark):
+    names, topics = ([f"{kind}{a}{b}" for a in "abcde" for b in "vwxyz"] for kind in ("n", "t"))
+    texts = [f"Posted here by {a} about {b} for all readers of the daily board" for a in names for b in topics[::3]]
+    found = by_id(line_templates.drop_template_lines(documents(spark, texts)))
+    assert [r.n_dropped for _, r in sorted(found.items())] == [0] + [1] * (len(texts) - 1)
+
+
 def test_raking_meets_all_marginals():
     cells = [(s, g) for s in "abc" for g in "xy"]
     tokens = np.array([500.0, 100, 80, 90, 60, 70])
