@@ -9,7 +9,7 @@ documents, are boilerplate: the document with the smallest id keeps them, so
 no passage is lost, and all others drop them.
 
 All steps are DataFrame operations.  Lines travel as hashes; only lines of
-leaves that hold several different rare lines are read again as text.
+leaves that hold different lines, some of them rare, are read again as text.
 """
 
 from __future__ import annotations
@@ -49,9 +49,9 @@ def _parsed(docs: DataFrame, doc_id: str, text: str, depth: int) -> DataFrame:
 def _generalised(docs: DataFrame, shapes: DataFrame, doc_id: str, text: str, depth: int, min_docs: int,
                  fixed_share: float) -> DataFrame:
     """Templates ``(shape, template)`` of lines that differ in some fields."""
-    rare = F.count_if(F.col("n") < min_docs)
-    varied = staged(shapes.groupBy("leaf").agg(F.count("*").alias("size"), rare.alias("rare"))
-                    .where(F.col("rare") >= min_docs).select("leaf", "size"), "leaves")
+    leaves = shapes.groupBy("leaf").agg(F.count("*").alias("size"), F.sum("n").alias("n"), F.min("n").alias("least"))
+    varied = staged(leaves.where((F.col("size") > 1) & (F.col("n") >= min_docs) & (F.col("least") < min_docs))
+                    .select("leaf", "size"), "leaves")
     bucket = F.pmod("leaf", F.lit(LEAF_BUCKETS))
     lines = _parsed(docs, doc_id, text, depth).join(
         F.broadcast(varied.select(bucket.alias("bucket")).distinct()), F.col("bucket") == bucket, "left_semi")
@@ -90,9 +90,11 @@ def drop_template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     lines = staged(_parsed(docs, doc_id, text, depth).select("doc", "line_no", "exact", "leaf", "shape"), "lines")
     copies = lines.groupBy("exact").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    shapes = lines.groupBy("leaf", "shape").agg(F.count("*").alias("n"))
-    templates = shapes.where(F.col("n") >= min_docs).select("shape", F.col("shape").alias("template")).unionByName(
-        _generalised(docs, shapes, doc_id, text, depth, min_docs, fixed_share)).dropDuplicates(["shape"])
+    shapes = lines.groupBy("leaf", "shape").agg(F.count("*").alias("n"), F.max(F.expr("exact != shape")).alias("masked"))
+    # A line can follow two templates, one by its digits and one by its leaf; it counts for both.
+    by_digits = shapes.where((F.col("n") >= min_docs) & F.col("masked"))
+    templates = by_digits.select("shape", F.col("shape").alias("template")).unionByName(
+        _generalised(docs, shapes, doc_id, text, depth, min_docs, fixed_share))
     matched = staged(lines.select("doc", "line_no", "shape").join(templates, "shape").drop("shape"), "templates")
     recurring = (matched.groupBy("template").agg(F.count_distinct("doc").alias("docs"), F.min("doc").alias("first"))
                  .where(F.col("docs") >= min_docs).select("template", "first"))

@@ -79,6 +79,13 @@ def test_fields_stay_variable_in_a_large_corpus(spark):
     assert [r.n_dropped for _, r in sorted(found.items())] == [0] + [1] * (len(texts) - 1)
 
 
+def test_frequent_lines_count_for_the_template_of_rare_ones(spark):
+    names = ["ann", "ann", "ann", "bob", "cyd"]
+    docs = documents(spark, [f"Posted here by {name} in the garden section of our daily board" for name in names])
+    found = by_id(line_templates.drop_template_lines(docs))
+    assert [found[k].n_dropped for k in range(5)] == [0, 1, 1, 1, 1]
+
+
 def test_raking_meets_all_marginals():
     cells = [(s, g) for s in "abc" for g in "xy"]
     tokens = np.array([500.0, 100, 80, 90, 60, 70])
