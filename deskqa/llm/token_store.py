@@ -80,6 +80,10 @@ def pick(chunks: list[bytes], flags: list[bytes], ranks: list[bytes], at: int) -
 _LONE_MARK = re.compile(rb"([.,])(?<=[a-zA-Z][.,])(?=\s|$)")
 
 
+# First bytes of the combining marks that a letter can be composed with.
+_COMBINING = re.compile(rb"[\xcc\xcd]")
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer to which case and white space do not matter.
 
@@ -98,9 +102,12 @@ class WordEncoder:
         self.older: dict[bytes, bytes] = {}
 
     def _words(self, text: bytes) -> list[bytes]:
-        if b"<|" not in text:  # names of special tokens have a case
-            text = text.lower()
-        return _LONE_MARK.sub(rb" \1", text).split()
+        if b"<|" in text:  # names of special tokens have a case
+            return _LONE_MARK.sub(rb" \1", text).split()
+        if b"\xcc" not in text and b"\xcd" not in text:
+            return _LONE_MARK.sub(rb" \1", text.lower()).split()
+        # Some small letters compose with a mark where their capitals do not.
+        return [w if _COMBINING.search(w) else w.lower() for w in _LONE_MARK.sub(rb" \1", text).split()]
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         split = [self._words(text) for text in texts]

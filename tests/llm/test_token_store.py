@@ -33,6 +33,15 @@ def test_remembered_words_give_the_ids_of_the_whole_text(text):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encode([text.encode(), b"", text.encode()])] == [want, [], want]
 
 
+@needs_vocabulary
+def test_decomposed_capitals_give_the_ids_of_the_whole_text():
+    with open(FILE, encoding="utf-8") as f:
+        encode = store.WordEncoder(f.read())
+    texts = [f"The {letter}{chr(mark)}ab Word" for letter in "ABCDEHJKTWYZ" for mark in range(0x300, 0x370)]
+    want = [encode.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode([text.encode() for text in texts])] == want
+
+
 @needs_vocabulary
 def test_store_holds_documents_in_order(spark, tmp_path):
     texts = [prose(1, 50), None, "", prose(2, 5000), "Ünïcode 日本", prose(3, 10)]
