@@ -1,19 +1,20 @@
 """Corpus jobs over a folder of Parquet tables: ``(spark, tables_dir) -> DataFrame``.
 
 They read ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-quality, toxic), ``pages`` (page_id, url, html) and ``benchmark`` (item_id,
-text).
+quality, toxic), ``pages`` (page_id, url, html), ``benchmark`` (item_id,
+text) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskqa.llm import (contamination, language, line_templates, mixing, quality_model, quality_rules, simhash,
-                        token_store, toxicity, url_filter)
+from deskqa.llm import (contamination, language, line_templates, mixing, personal_data, quality_model,
+                        quality_rules, simhash, token_store, toxicity, url_filter, whitening)
+from deskqa.llm.staging import staged
 from deskqa.session import scratch_path
 from deskqa.sources.tables import read_table
 
@@ -100,3 +101,42 @@ def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: position, length and checksum of its token ids in the token files."""
     return stored_tokens(read_table(spark, tables_dir, "documents"))
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how much personal data of each kind strict patterns find, and all spans of it.
+
+    ``spans`` lists them as kind:start:end, with those that the trained classifier adds.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.with_personal_data(docs, "found").select("doc_id", "found.*")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def place(s: Column) -> Column:
+        return F.struct(s["start"].alias("start"), F.array_position(F.lit(list(personal_data.KINDS)), s["kind"]).alias("order"),
+                        s["kind"].alias("kind"), s["end"].alias("end"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    everything = F.array_sort(F.transform(F.concat("strict", "added"), place))
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(F.col("strict")), 256).alias("base_sha256"),
+                        listed(everything).alias("spans"), F.size("added").cast("bigint").alias("n_added"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding and principal component: the whitened value and how well the whole fit holds.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    basis = whitening.fit(vectors)
+    rows = staged(whitening.whitened(vectors, basis), "whitened")
+    shares = F.array(*[F.lit(c.share) for c in basis.components]).cast("array<double>")
+    error = whitening.identity_error(rows, len(basis.components))
+    return rows.select("vec_id", F.col("deviation").try_cast("bigint").alias("deviation"),
+                       F.posexplode(F.arrays_zip("whitened", shares.alias("share"))).alias("k", "c")).select(
+        "vec_id", (F.col("k") + 1).cast("int").alias("component"), F.lit(basis.rows).cast("bigint").alias("n"), "deviation",
+        "c.whitened", F.col("c.share").alias("explained"), F.lit(error).alias("identity_error"))
