@@ -17,7 +17,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from itertools import accumulate, chain
+from itertools import accumulate, chain, compress, repeat
+from operator import is_
 
 import numpy as np
 import pandas as pd
@@ -92,7 +93,7 @@ class WordEncoder:
     are known, those not met again since the last time are forgotten.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 600_000):
+    def __init__(self, tokenizer_json: str, remember: int = 300_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.remember = remember
         # Ids that end a run of letters, if the vocabulary marks them.
@@ -110,18 +111,22 @@ class WordEncoder:
         return [w if _COMBINING.search(w) else w.lower() for w in _LONE_MARK.sub(rb" \1", text).split()]
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        split = [self._words(text) for text in texts]
         if len(self.known) > self.remember:
             self.known, self.older = {}, self.known
+        split = [self._words(text) for text in texts]
+        found = [list(map(self.known.get, words)) for words in split]
+        partial = [None in ids for ids in found]
         new = []
-        for word in set(chain.from_iterable(split)).difference(self.known):
+        for word in set(chain.from_iterable(
+                compress(words, map(is_, ids, repeat(None))) for words, ids, p in zip(split, found, partial) if p)):
             if word in self.older:
                 self.known[word] = self.older[word]
             else:
                 new.append(word)
         for at in range(0, len(new), 5000):
             self._learn(new[at:at + 5000])
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return [b"".join([self.known[word] if i is None else i for i, word in zip(ids, words)] if p else ids)
+                for ids, words, p in zip(found, split, partial)]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -151,6 +156,19 @@ class TextEncoder:
                 for text in texts]
 
 
+# The encoder of this worker process and the vocabulary it was made from.  Later
+# tasks of the process go on with the words it remembers.
+_ENCODER: dict[tuple, object] = {}
+
+
+def _encoder(kind, tokenizer_json: str):
+    key = kind, hash(tokenizer_json)
+    if key not in _ENCODER:
+        _ENCODER.clear()
+        _ENCODER[key] = kind(tokenizer_json)
+    return _ENCODER[key]
+
+
 def _portions(texts: list[bytes], size: int = 1_000_000):
     """Slices of about ``size`` bytes, at least one text each."""
     first = held = 0
@@ -185,7 +203,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, d
 
     def segments(batches):
         _one_thread()
-        encode, part = encoder(vocabulary.value), TaskContext.get().partitionId()
+        encode, part = _encoder(encoder, vocabulary.value), TaskContext.get().partitionId()
         number = first = size = 0
         ids, texts = [], []
 
