@@ -1,7 +1,7 @@
 """JSON recovery from model replies, on Spark's variant type.
 
-``try_parse_json`` parses standard JSON (double quotes, no NaN, no
-duplicate keys) and stops after the first complete value, ignoring any
+:func:`parse_json` parses standard JSON (double quotes, no NaN; of a
+repeated key the last value counts) and stops after the first complete value, ignoring any
 text that follows.  That prefix parse is exactly what recovering "the
 object that starts at the first brace" needs.  To test whether a whole
 text is one value, the text is put into an array before an end marker: only
@@ -10,7 +10,7 @@ if the text is a single complete value is the marker the second element.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from deskqa.functions.text import as_col, lstrip, norm, strip
@@ -22,9 +22,19 @@ FENCE = "```"
 END_MARK = "end of text 5b1e9c07"
 
 
+def parse_json(text: Column) -> Column:
+    """The JSON value a text starts with, as a variant, or null.
+
+    Spark refuses objects that repeat a key unless the session allows them,
+    so this sets ``spark.sql.variant.allowDuplicateKeys`` on the session.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(text)
+
+
 def json_elements(text: Column) -> Column:
     """The elements of ``[text, END_MARK]`` as variants, null if that does not parse."""
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))),
+    return F.try_variant_get(parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))),
                              "$", "array<variant>")
 
 
@@ -56,9 +66,9 @@ def extract_object(text: Column | str) -> Column:
     whole = is_one_value(json_elements(s))
     first = F.instr(s, "{")
     tail = F.substring(s, first, 1 << 30)
-    from_brace = F.when(first > 0, F.try_parse_json(tail))
+    from_brace = F.when(first > 0, parse_json(tail))
     return (F.when(s.isNull() | (s == ""), F.lit(None))
-            .when(whole, F.when(F.startswith(s, F.lit("{")), F.try_parse_json(s)))
+            .when(whole, F.when(F.startswith(s, F.lit("{")), parse_json(s)))
             .otherwise(from_brace))
 
 

@@ -106,3 +106,20 @@ def generation_report(scored: DataFrame, accepted: DataFrame) -> DataFrame:
         "loaded", "kept", (F.col("loaded") - F.col("kept")).alias("rejected"), "accepted",
         (F.col("kept") - F.col("accepted")).alias("dropped"),
         (F.col("accepted") + F.col("loaded") - F.col("kept")).alias("written"))
+
+
+def ticket_outcomes(scored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per scored ticket its ``status`` (accepted, rejected or dropped) and ``quality_score``."""
+    marks = accepted.select("source_path").distinct().withColumn("_in", F.lit(True))
+    status = (F.when(~F.col("quality_keep"), F.lit("rejected")).when(F.col("_in"), F.lit("accepted"))
+              .otherwise(F.lit("dropped")))
+    return scored.join(marks, "source_path", "left").select("source_path", status.alias("status"), "quality_score")
+
+
+def run_report(outcomes: DataFrame) -> DataFrame:
+    """:func:`generation_report` of a live run, with the tickets whose model calls failed."""
+    def count(status: str):
+        return F.count_if(F.col("status") == status).alias(status)
+
+    counts = outcomes.agg(F.count(F.lit(1)).alias("loaded"), *map(count, ("accepted", "rejected", "dropped", "failed")))
+    return counts.withColumns({"kept": F.expr("loaded - rejected - failed"), "written": F.expr("accepted + rejected")})

@@ -107,13 +107,14 @@ def classify_exports(files: DataFrame, rules: RuleSet, root_mode: str = "relativ
 
     ``record`` is the JSON text to write (null unless written): the parsed
     object without ``attachments`` (unless ``keep_attachments``) and with ``source_path`` stamped, either
-    the path relative to the export root or ``root`` + path as discovered.
+    the path relative to the export root (``relative``), the file name alone
+    (``name``) or ``root`` + path as discovered.
     """
     parsed = parse_files(files).withColumn(RULE_INPUT, rule_inputs(incident_view(F.col("obj"))))
     staged = parsed.select(
         "path", "modification_time", "error", "obj", failed_rule(rules).alias("_rule"))
-    source = F.col("path") if root_mode == "relative" else F.concat(F.lit(root.rstrip("/") + "/"),
-                                                                   F.col("path"))
+    source = {"relative": F.col("path"), "name": F.element_at(F.split("path", "/"), -1)}.get(
+        root_mode, F.concat(F.lit(root.rstrip("/") + "/"), F.col("path")))
     outcome = (F.when(F.col("error").isNotNull(), F.lit("parse_error"))
                .when(F.col("_rule").isNotNull(), F.lit("filtered"))
                .otherwise(F.lit("written")))

@@ -48,7 +48,8 @@ RUBRIC = {
 RETIRED_SYSTEM_LIMIT = 30
 
 QUALITY_SYSTEM = (
-    "You grade support tickets as source material for a knowledge base. Add up these points:\n"
+    "You grade support tickets as source material for a knowledge base. A ticket's comments run from the oldest to the "
+    "newest; files attached to it are not shown. Add up these points:\n"
     + "\n".join(f"{name} (0 to {points}): {what}" for name, (points, what) in RUBRIC.items())
     + f"\nIf the ticket is about a system that no longer exists, the sum is at most {RETIRED_SYSTEM_LIMIT}."
 )
@@ -59,7 +60,8 @@ QUALITY_INSTRUCTIONS = (
 )
 
 QA_SYSTEM = (
-    "You write knowledge-base entries from support tickets. Everything in an entry has to be in its ticket."
+    "You write knowledge-base entries from support tickets. Everything in an entry has to be in its ticket. Comments run "
+    "from the oldest to the newest; files attached to the ticket are not shown."
 )
 
 
@@ -91,6 +93,12 @@ QA_PARAMS = StageParams(temperature=0.1, max_tokens=6144)
 CONTEXT_CHARS = 24000
 
 
+def filled(template: str, placeholder: str, value: Column) -> Column:
+    """``template`` with every ``{placeholder}`` replaced by ``value``, whatever the value holds."""
+    parts = template.split("{" + placeholder + "}")
+    return F.concat(F.lit(parts[0]), *[c for part in parts[1:] for c in (value, F.lit(part))])
+
+
 def _messages(system: str, user: Column) -> Column:
     return F.array(
         F.struct(F.lit("system").alias("role"), F.lit(system).alias("content")),
@@ -100,12 +108,15 @@ def _messages(system: str, user: Column) -> Column:
 
 def quality_requests(flat: DataFrame, context_chars: int = CONTEXT_CHARS,
                      params: StageParams = QUALITY_PARAMS, system: str = QUALITY_SYSTEM,
-                     instructions: str = QUALITY_INSTRUCTIONS) -> DataFrame:
-    """Grading requests for rows with ``source_path`` and ``ticket_context``."""
+                     template: str = QUALITY_INSTRUCTIONS + "{context}") -> DataFrame:
+    """Grading requests for rows with ``source_path`` and ``ticket_context``.
+
+    ``template`` is the user message; ``{context}`` stands for the ticket's context.
+    """
     staged = flat.withColumn("context_sent", F.substring(norm("ticket_context"), 1, context_chars))
     return staged.select(
         "source_path", "context_sent",
-        _messages(system, F.concat(F.lit(instructions), F.col("context_sent"))).alias("messages"),
+        _messages(system, filled(template, "context", F.col("context_sent"))).alias("messages"),
         F.lit(json.dumps(QUALITY_SCHEMA)).alias("response_schema"),
         F.lit(float(params.temperature)).alias("temperature"),
         F.lit(int(params.max_tokens)).alias("max_tokens"))

@@ -17,8 +17,8 @@ Scores are computed in doubles.  Ties are ranked by (path, chunk_no), with
 scores compared after rounding to 12 decimals so that summation-order noise
 cannot reorder equal scores.
 
-The approximate variant restricts each query to the chunks of its
-``n_probe`` nearest centroids (an inverted-file index), using the same
+The approximate variant restricts each query to the chunks of a share of
+the centroids, the nearest ones (an inverted-file index), using the same
 blocked kernel keyed by cluster.
 """
 
@@ -51,7 +51,7 @@ HIT_SCHEMA = T.StructType([
 ])
 
 
-def _local_topk(qids, qmat, paths, chunk_nos, cmat, k):
+def _local_topk(qids, qmat, paths, chunk_nos, cmat, k, decimals=RANK_DECIMALS):
     """Top k per query row among the given chunks, ties by (path, chunk_no).
 
     Returns the columns of :data:`HIT_SCHEMA`.
@@ -65,7 +65,7 @@ def _local_topk(qids, qmat, paths, chunk_nos, cmat, k):
     for start in range(0, len(qids), step):
         scores = qmat[start:start + step] @ cmat[order].T
         # One whole number per pair: the rounded score, then the chunk's place.
-        keys = np.rint(scores * 10.0 ** RANK_DECIMALS).astype(np.int64) * n - np.arange(n)
+        keys = np.rint(scores * 10.0 ** decimals).astype(np.int64) * n - np.arange(n)
         best = np.argpartition(-keys, kk - 1, axis=1)[:, :kk]
         parts.append((np.repeat(qids[start:start + step], kk), order[best.ravel()],
                       np.take_along_axis(scores, best, axis=1).ravel()))
@@ -79,15 +79,15 @@ def _matrix(series) -> np.ndarray:
     return np.vstack(rows) if rows else np.zeros((0, 0))
 
 
-def _rank(cands: DataFrame, k: int) -> DataFrame:
+def _rank(cands: DataFrame, k: int, decimals: int = RANK_DECIMALS) -> DataFrame:
     w = Window.partitionBy("qid").orderBy(F.col("_key").desc(), F.col("path"), F.col("chunk_no"))
-    return (cands.withColumn("_key", F.round("score", RANK_DECIMALS))
+    return (cands.withColumn("_key", F.round("score", decimals))
             .withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k).drop("_key"))
 
 
 def top_k_broadcast(queries: DataFrame, chunk_rows, k: int, encoder=None,
-                    text_col: str | None = None) -> DataFrame:
+                    text_col: str | None = None, decimals: int = RANK_DECIMALS) -> DataFrame:
     """Queries against an in-memory chunk list of (path, chunk_no, vec).
 
     Queries have (qid, vec), or (qid, text_col) with an ``encoder``: then each
@@ -108,13 +108,13 @@ def top_k_broadcast(queries: DataFrame, chunk_rows, k: int, encoder=None,
                 qm = np.asarray(encoder.encode(pdf[source].fillna("").tolist()), dtype=np.float64)
             else:
                 qm = _matrix(pdf[source])
-            q, pp, cc, ss = _local_topk(pdf["qid"].tolist(), qm, p, c, m, k)
+            q, pp, cc, ss = _local_topk(pdf["qid"].tolist(), qm, p, c, m, k, decimals)
             yield pd.DataFrame({"qid": pd.Series(q, dtype=object), "path": pd.Series(pp, dtype=object),
                                 "chunk_no": pd.Series(cc, dtype="int32"),
                                 "score": pd.Series(ss, dtype="float64")})
 
     hits = queries.select("qid", source).mapInPandas(run, HIT_SCHEMA)
-    return _rank(hits, k)
+    return _rank(hits, k, decimals)
 
 
 def _largest(df: DataFrame, key: str | None) -> int:
@@ -125,7 +125,8 @@ def _largest(df: DataFrame, key: str | None) -> int:
 
 
 def top_k_blocked(queries: DataFrame, chunks: DataFrame, k: int, query_block_rows: int = 20000,
-                  chunk_block_rows: int = 20000, key: str | None = None) -> DataFrame:
+                  chunk_block_rows: int = 20000, key: str | None = None,
+                  decimals: int = RANK_DECIMALS) -> DataFrame:
     """Exact top k without replicating the chunk side to every task.
 
     ``queries`` has (qid, vec), ``chunks`` (path, chunk_no, vec).  With
@@ -137,30 +138,31 @@ def top_k_blocked(queries: DataFrame, chunks: DataFrame, k: int, query_block_row
     cb = max(1, math.ceil(nc / chunk_block_rows))
     kcol = [key] if key else []
     q = (queries.select("qid", "vec", *kcol)
-         .withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(qb)))
+         .withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(qb)).cast("int"))
          .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)))))
     c = (chunks.select("path", "chunk_no", "vec", *kcol)
-         .withColumn("cb", F.pmod(F.xxhash64("path", "chunk_no"), F.lit(cb)))
+         .withColumn("cb", F.pmod(F.xxhash64("path", "chunk_no"), F.lit(cb)).cast("int"))
          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
 
     def block(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         q, p, c, sc = _local_topk(qpdf["qid"].tolist(), _matrix(qpdf["vec"]), cpdf["path"].tolist(),
-                                  cpdf["chunk_no"].tolist(), _matrix(cpdf["vec"]), k)
+                                  cpdf["chunk_no"].tolist(), _matrix(cpdf["vec"]), k, decimals)
         return pd.DataFrame({"qid": pd.Series(q, dtype=object), "path": pd.Series(p, dtype=object),
                              "chunk_no": pd.Series(c, dtype="int32"),
                              "score": pd.Series(sc, dtype="float64")})
 
     groups = kcol + ["qb", "cb"]
     cands = q.groupBy(*groups).cogroup(c.groupBy(*groups)).applyInPandas(block, HIT_SCHEMA)
-    return _rank(cands, k)
+    return _rank(cands, k, decimals)
 
 
 def top_k(queries: DataFrame, chunks: DataFrame, k: int = 3,
           max_broadcast_bytes: int = BROADCAST_MAX_BYTES, encoder=None,
-          text_col: str | None = None) -> DataFrame:
+          text_col: str | None = None, decimals: int = RANK_DECIMALS) -> DataFrame:
     """Exact top-k chunks per query: qid, path, chunk_no, score, rank.
 
     Queries carry ``vec``, or ``text_col`` to be embedded with ``encoder``.
+    Scores that agree to ``decimals`` places are ties.
     The chunk side is broadcast only when its row count times vector width
     is proven under ``max_broadcast_bytes``; otherwise the blocked plan runs.
     """
@@ -169,20 +171,20 @@ def top_k(queries: DataFrame, chunks: DataFrame, k: int = 3,
     if n * max(width, 1) * 8 <= max_broadcast_bytes:
         rows = chunks.select("path", "chunk_no", "vec").collect()
         return top_k_broadcast(queries, [(r.path, r.chunk_no, r.vec) for r in rows], k,
-                               encoder, text_col)
+                               encoder, text_col, decimals)
     if encoder is not None:
         queries = embed(queries, text_col, encoder, out="vec", element_type="double")
-    return top_k_blocked(queries, chunks, k)
+    return top_k_blocked(queries, chunks, k, decimals=decimals)
 
 
-def approx_top_k(queries: DataFrame, chunks: DataFrame, k: int = 3, n_probe: int = 8,
+def approx_top_k(queries: DataFrame, chunks: DataFrame, k: int = 3, probed: float = 0.25,
                  seed: int = 7) -> DataFrame:
     """Approximate top k with an inverted-file index over k-means centroids.
 
     All chunk vectors train about sqrt(chunks) centroids; chunks are
     assigned to their nearest one, and each query is compared only with the
-    chunks of its ``n_probe`` most similar centroids, however many there
-    are.  Returned scores are exact inner products.
+    chunks of its most similar centroids: the share ``probed`` of them, at
+    least eight.  Returned scores are exact inner products.
     """
     n = chunks.count()
     if n < 4:
@@ -190,7 +192,7 @@ def approx_top_k(queries: DataFrame, chunks: DataFrame, k: int = 3, n_probe: int
     points = chunks.select(array_to_vector(F.col("vec").cast("array<double>")).alias("features"))
     centres = KMeans(k=max(2, math.isqrt(n)), maxIter=10, seed=seed).fit(points).clusterCenters()
     cent = np.array([c / (np.linalg.norm(c) or 1.0) for c in centres])
-    probes = min(n_probe, len(cent))
+    probes = min(max(8, math.ceil(probed * len(cent))), len(cent))
     shared = chunks.sparkSession.sparkContext.broadcast(cent)
 
     @F.pandas_udf("array<int>")

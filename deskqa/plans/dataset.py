@@ -25,8 +25,12 @@ LOG = logging.getLogger(__name__)
 
 def replay_parts(spark: SparkSession, tables_dir: str):
     """(accepted, rejected, scored) of a replay over the tables; scores are staged once."""
-    tickets = read_table(spark, tables_dir, "tickets")
-    replies = read_table(spark, tables_dir, "model_replies")
+    return replayed(read_table(spark, tables_dir, "tickets"), read_table(spark, tables_dir, "model_replies"))
+
+
+def replayed(tickets: DataFrame, replies: DataFrame):
+    """(accepted, rejected, scored) of a run over ``tickets`` answered by ``replies``."""
+    spark = tickets.sparkSession
     verdicts = D.per_ticket_verdicts(R.score_quality_replies(replies))
     scored = stage(D.with_verdicts(D.ticket_identity(tickets), verdicts), scratch_path(spark, "scored-tickets"))
     parses = D.per_ticket_parses(R.parse_qa_replies(replies))

@@ -4,15 +4,15 @@ ground them in retrieved documentation, synthesize Q&A and write it.
 Model replies come from a *reply source*: a live backend
 (:class:`LiveReplies`) or recorded replies (:class:`RecordedReplies`).
 Every stage's replies are staged to a Parquet folder keyed by
-``source_path`` before anything reads them, in several waves; a restarted
-run reads what is staged and asks the model only for the rest, so no
-finished ticket is sent twice and an interruption loses at most one wave.
+``source_path`` and request before anything reads them, in several waves; a
+later run reads what is staged and asks the model only for the rest, so no
+answered request is sent twice and an interruption loses at most one wave.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ from deskqa.operators import replies as R
 from deskqa.operators.context import with_ticket_context
 from deskqa.operators.models import (LetterCountEncoder, StandInGrader, StandInWriter, embed, generate,
                                      stage)
-from deskqa.operators.prompts import CONTEXT_CHARS, QA_PARAMS, QUALITY_PARAMS, StageParams
+from deskqa.operators.prompts import (CONTEXT_CHARS, QA_INSTRUCTIONS, QA_PARAMS, QUALITY_INSTRUCTIONS, QUALITY_PARAMS,
+                                      StageParams)
 from deskqa.operators.prompts import qa_requests as build_qa_requests
 from deskqa.operators.prompts import quality_requests as build_quality_requests
 from deskqa.operators.records import lookup_tickets
@@ -32,6 +33,7 @@ from deskqa.session import scratch_path
 from deskqa.sources.index import read_chunk_index
 from deskqa.sources.results import check_output, path_exists, write_qa_dataset, write_rejected
 from deskqa.sources.tables import read_table
+from deskqa.sources.versions import publish
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,9 @@ class DatasetConfig:
     threshold: int = R.QUALITY_THRESHOLD
     quality: StageParams = QUALITY_PARAMS
     qa: StageParams = QA_PARAMS
+    # Wordings: the grading message with {context} in it, and what precedes ticket and pages in the writing message.
+    quality_template: str = QUALITY_INSTRUCTIONS + "{context}"
+    qa_instructions: str = QA_INSTRUCTIONS
     top_k: int = 3
     waves: int = 4
     limit: int | None = None
@@ -47,6 +52,8 @@ class DatasetConfig:
     def validate(self) -> None:
         if not 0 <= self.threshold <= 100:
             raise ValueError("threshold must be within 0..100")
+        if "{context}" not in self.quality_template:
+            raise ValueError("the grading message has no {context}")
         if self.context_chars <= 0 or self.top_k <= 0 or self.waves <= 0:
             raise ValueError("context_chars, top_k and waves must be positive")
         for p in (self.quality, self.qa):
@@ -57,8 +64,8 @@ class DatasetConfig:
 class LiveReplies:
     """Replies from a chat backend, one call per request row.
 
-    Failed requests give no row, so a later run over the same stage folder
-    asks for them again and for nothing else.
+    A request that fails is reported so with its sends; a later run over the
+    same stage folder asks for it again.
     """
 
     def __init__(self, backend, batch_size: int = 16, concurrency: int | None = None):
@@ -68,8 +75,8 @@ class LiveReplies:
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         wanted = requests.select("source_path", "messages", "response_schema", "temperature", "max_tokens")
-        return generate(wanted, self.backend, self.batch_size, self.concurrency).where(
-            F.col("status") == "answered").select("source_path", "generated_text")
+        return generate(wanted, self.backend, self.batch_size, self.concurrency).select(
+            "source_path", "generated_text", "status", "sends")
 
 
 class RecordedReplies:
@@ -86,32 +93,54 @@ class RecordedReplies:
         return requests.select("source_path").join(per_ticket, "source_path", "left")
 
 
-STAGED_SCHEMA = "source_path string, generated_text string"
+STAGED_SCHEMA = "source_path string, request bigint, generated_text string, status string, sends int"
 
 
-def staged_replies(requests: DataFrame, source, stage_path: str, waves: int = 4) -> DataFrame:
-    """Replies for every request, staged durably under ``stage_path``.
+def _staged(spark: SparkSession, stage_path: str) -> DataFrame:
+    """What is known about each request: the answer if there is one, and all sends so far."""
+    if not path_exists(spark, stage_path):
+        return spark.createDataFrame([], STAGED_SCHEMA)
+    answered = F.col("status") == "answered"
+    return spark.read.schema(STAGED_SCHEMA).parquet(stage_path).groupBy("source_path", "request").agg(
+        F.max_by("generated_text", answered).alias("generated_text"),
+        F.when(F.bool_or(answered), F.lit("answered")).otherwise(F.lit("failed")).alias("status"),
+        F.sum("sends").cast("int").alias("sends"))
+
 
-    Requests whose ticket is already staged are skipped.  The rest are
-    split by a hash of ``source_path`` into ``waves`` and each wave is
-    appended as its own job, so progress survives an interruption.
+def staged_replies(requests: DataFrame, source, stage_path: str, waves: int = 4) -> DataFrame:
+    """A reply for every request: ``source_path``, ``generated_text``, ``status``, ``sends`` and ``asked`` (now).
+
+    Replies are staged durably under ``stage_path`` with a hash of the whole
+    request.  Only requests without an answer there are sent: those of new
+    tickets, those that read differently now, and those that failed.  They
+    are split by a hash of ``source_path`` into ``waves``, each appended as
+    its own job, so progress survives an interruption.  ``source`` also gets
+    ``sent``: how often the request was sent before, null if never.
     """
     spark = requests.sparkSession
-    todo = requests
-    if path_exists(spark, stage_path):
-        done = spark.read.schema(STAGED_SCHEMA).parquet(stage_path).select("source_path")
-        todo = requests.join(done, "source_path", "left_anti")
-    # Pending requests are computed once and written beside the stage, so
-    # the waves below read them instead of re-deriving every request.
+    keyed = requests.withColumn("request", F.xxhash64("messages", "response_schema", "temperature", "max_tokens"))
+    known = _staged(spark, stage_path).select("source_path", "request", F.col("status").alias("_status"), F.col("sends").alias("sent"))
+    # Requests are computed once and written beside the stage; the waves and
+    # the final join read them.  Answered ones keep only their key.
+    wave = F.when(F.col("_status") == "answered", F.lit(-1)).otherwise(F.pmod(F.xxhash64("source_path"), F.lit(waves))).cast("int")
+    waved = keyed.join(known, ["source_path", "request"], "left").withColumn("_wave", wave)
+    waved = waved.withColumn("messages", F.when(F.col("_wave") >= 0, F.col("messages"))).drop("_status")
+    if "context_sent" in waved.columns:
+        waved = waved.withColumn("context_sent", F.when(F.col("_wave") >= 0, F.col("context_sent")))
     pending_path = f"{stage_path.rstrip('/')}_pending/{uuid.uuid4().hex}"
-    waved = todo.withColumn("_wave", F.pmod(F.xxhash64("source_path"), F.lit(waves)).cast("int"))
     waved.write.partitionBy("_wave").parquet(pending_path)
     # Read with the known schema: nothing may be pending (an empty folder).
     pending = spark.read.schema(waved.schema).parquet(pending_path)
-    for wave in range(waves):
+    left = {r[0] for r in pending.where("_wave >= 0").select("_wave").distinct().collect()}
+    for wave in sorted(left):
         batch = pending.where(F.col("_wave") == wave).drop("_wave")
-        source(batch).select("source_path", "generated_text").write.mode("append").parquet(stage_path)
-    return spark.read.schema(STAGED_SCHEMA).parquet(stage_path)
+        replies = source(batch.drop("request"))
+        status = F.col("status") if "status" in replies.columns else F.lit("answered")
+        sends = F.col("sends") if "sends" in replies.columns else F.lit(1)
+        replies = replies.select("source_path", "generated_text", status.alias("status"), sends.cast("int").alias("sends"))
+        (batch.select("source_path", "request").join(replies, "source_path").select(*[c.split()[0] for c in STAGED_SCHEMA.split(", ")])
+         .write.mode("append").parquet(stage_path))
+    return pending.select("source_path", "request", (F.col("_wave") >= 0).alias("asked")).join(_staged(spark, stage_path), ["source_path", "request"]).drop("request")
 
 
 def retrieve_docs(rows: DataFrame, chunks: DataFrame | None, encoder, k: int) -> DataFrame:
@@ -130,16 +159,42 @@ def retrieve_docs(rows: DataFrame, chunks: DataFrame | None, encoder, k: int) ->
 
 @dataclass
 class DatasetRun:
+    """Tables of a run; ``outcomes`` has one row per ticket.
+
+    Its ``status`` is accepted, rejected (by score), dropped (no valid
+    question and answer) or failed (a model call is still open).
+    It also tells the sends of both calls over all runs and whether this run asked.
+    ``failed_calls`` has the open calls with their stage and number of sends.
+    """
+
     accepted: DataFrame
     rejected: DataFrame
     report: DataFrame
+    outcomes: DataFrame
+    failed_calls: DataFrame
+
+
+def _outcomes(scored: DataFrame, quality: DataFrame, qa: DataFrame, accepted: DataFrame) -> DataFrame:
+    def calls(replies: DataFrame, name: str) -> DataFrame:
+        return replies.select("source_path", *[F.col(c).alias(f"{name}_{c}") for c in ("status", "sends", "asked")])
+
+    rows = calls(quality, "quality").join(calls(qa, "qa"), "source_path", "left").join(
+        D.ticket_outcomes(scored, accepted), "source_path", "left")
+    failed = (F.col("quality_status") == "failed") | F.coalesce(F.col("qa_status") == "failed", F.lit(False))
+    return rows.select("source_path", F.when(failed, F.lit("failed")).otherwise(F.col("status")).alias("status"),
+                       "quality_score", "quality_sends", F.coalesce("qa_sends", F.lit(0)).alias("qa_sends"),
+                       "quality_asked", F.coalesce("qa_asked", F.lit(False)).alias("qa_asked"))
 
 
 def run_qa_dataset(spark: SparkSession, tickets: DataFrame, quality_source, qa_source,
                    stage_dir: str, chunks: DataFrame | None = None, encoder=None,
                    out_dir: str | None = None, rejected_dir: str | None = None,
                    overwrite: bool = False, config: DatasetConfig = DatasetConfig()) -> DatasetRun:
-    """Tickets to accepted and rejected tables (see the module docstring)."""
+    """Tickets to accepted and rejected tables (see the module docstring).
+
+    Tickets with a failed model call are in neither table; another run with
+    the same ``stage_dir`` asks for those calls again and for nothing else.
+    """
     config.validate()
     for path in (out_dir, rejected_dir):
         if path:
@@ -149,12 +204,15 @@ def run_qa_dataset(spark: SparkSession, tickets: DataFrame, quality_source, qa_s
     base = with_ticket_context(tickets.select("source_path", "incident_fields", "metadata",
                                               "discussions"), config.context_chars)
     identity = D.ticket_identity(base, "ticket_context")
-    quality = staged_replies(build_quality_requests(identity, config.context_chars, config.quality),
-                             quality_source, f"{stage_dir}/quality", config.waves)
+    quality = staged_replies(
+        build_quality_requests(identity, config.context_chars, config.quality, template=config.quality_template),
+        quality_source, f"{stage_dir}/quality", config.waves)
+    answered = quality.where("status = 'answered'").select("source_path", "generated_text")
     verdicts = D.per_ticket_verdicts(
-        R.with_quality_verdict(quality, config.threshold).withColumn("request_id", F.lit(0)))
+        R.with_quality_verdict(answered, config.threshold).withColumn("request_id", F.lit(0)))
     # Scores feed both tables and the report, so they are written once.
-    scored = stage(D.with_verdicts(identity, verdicts), scratch_path(spark, "scored-tickets"))
+    scored = stage(D.with_verdicts(identity.join(answered.select("source_path"), "source_path", "left_semi"), verdicts),
+                   scratch_path(spark, "scored-tickets"))
     rejected = D.rejected_records(scored)
     if rejected_dir:
         write_rejected(rejected, rejected_dir, overwrite)
@@ -163,14 +221,31 @@ def run_qa_dataset(spark: SparkSession, tickets: DataFrame, quality_source, qa_s
     docs = retrieve_docs(kept.select("source_path", "short_description"), chunks,
                          encoder or LetterCountEncoder(), config.top_k)
     with_docs = kept.join(docs, "source_path", "left")
-    qa = staged_replies(build_qa_requests(with_docs, config.context_chars, config.qa),
+    qa = staged_replies(build_qa_requests(with_docs, config.context_chars, config.qa, instructions=config.qa_instructions),
                         qa_source, f"{stage_dir}/qa", config.waves)
-    parses = D.per_ticket_parses(R.with_qa_parse(qa).withColumn("request_id", F.lit(0)))
+    parses = D.per_ticket_parses(R.with_qa_parse(qa.where("status = 'answered'").select("source_path", "generated_text"))
+                                 .withColumn("request_id", F.lit(0)))
     accepted = D.to_qa_records(R.valid_qa(kept.join(parses, "source_path", "inner")))
     if out_dir:
         write_qa_dataset(accepted, out_dir, overwrite)
         accepted = spark.read.parquet(out_dir)
-    return DatasetRun(accepted, rejected, D.generation_report(scored, accepted))
+    outcomes = _outcomes(scored, quality, qa, accepted)
+    failed = [calls.where("status = 'failed'").select("source_path", F.lit(name).alias("stage"), "sends")
+              for name, calls in (("quality", quality), ("qa", qa))]
+    return DatasetRun(accepted, rejected, D.run_report(outcomes), outcomes, failed[0].unionByName(failed[1]))
+
+
+def refresh_qa_dataset(spark: SparkSession, tickets: DataFrame, quality_source, qa_source, root: str,
+                       chunks: DataFrame | None = None, encoder=None, config: DatasetConfig = DatasetConfig()) -> DatasetRun:
+    """Bring the dataset under ``root`` up to date with ``tickets``; the first call builds it.
+
+    Models are asked only about tickets that are new or read differently.
+    ``accepted`` and ``rejected`` are published as new versions of their
+    tables, so the old ones stay readable until the new ones are complete,
+    and hold no row of a ticket that is gone.
+    """
+    run = run_qa_dataset(spark, tickets, quality_source, qa_source, f"{root}/stage", chunks, encoder, config=config)
+    return replace(run, accepted=publish(run.accepted, f"{root}/accepted"), rejected=publish(run.rejected, f"{root}/rejected"))
 
 
 # ------------------------------------------------------------------ jobs

@@ -28,6 +28,11 @@ STATES_KEY = "allowed_states"
 CASED_SECTION = "auto_generated"
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of one small file on any file system that Spark reads."""
+    return spark.read.text(path, wholetext=True).first().value
+
+
 def parse_rule_file(name: str, text: str) -> tuple[list[tuple], set[str]]:
     """Rule entries of one file, or the problems for which it is refused."""
     try:

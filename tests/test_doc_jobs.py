@@ -157,3 +157,28 @@ def test_stale_docs_follow_from_the_hits(spark, tables):
             want[path] = (len(tickets), len(later), max(later))
     got = {r.path: (r.tickets, r.later_tickets, r.last_opened) for r in jobs.stale_docs_report(spark, tables).collect()}
     assert got == want
+
+
+def test_blocks_meet_over_many_partitions(spark):
+    import numpy as np
+
+    from deskqa.operators.retrieval import approx_top_k, top_k_blocked
+
+    rng = np.random.default_rng(2)
+    chunks, queries = (rng.normal(size=(n, 13)) for n in (3000, 40))
+    chunks, queries = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (chunks, queries))
+    c = spark.createDataFrame([(f"p{k:05d}", 0, v.tolist()) for k, v in enumerate(chunks)], "path string, chunk_no int, vec array<double>")
+    q = spark.createDataFrame([(f"q{k}", v.tolist()) for k, v in enumerate(queries)], "qid string, vec array<double>")
+    best = np.argsort(-(queries @ chunks.T), axis=1, kind="stable")[:, :3]
+    want = {(f"q{k}", rank + 1, f"p{j:05d}") for k, row in enumerate(best) for rank, j in enumerate(row)}
+    before = {key: spark.conf.get(key) for key in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "23")
+        found = top_k_blocked(q, c, 3, query_block_rows=15, chunk_block_rows=400).collect()
+        near = approx_top_k(q, c, 3).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {(r.qid, r["rank"], r.path) for r in found} == want
+    assert len({(r.qid, r.path) for r in near} & {(a, p) for a, _, p in want}) >= 0.9 * len(want)
