@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from deskqa.llm.staging import staged
 from deskqa.llm.text import free_name
 
-# A value with a smaller share of the tokens joins the group of rare values,
-# so a marginal has at most 1 / LEAST_SHARE + 1 groups.
-LEAST_SHARE = 0.01
+# A value with a smaller share of the tokens joins the group of rare values
+# unless a target names it, so the number of groups is bounded.
+LEAST_SHARE = 0.001
 
 
 def _words(text: str):
@@ -85,8 +85,9 @@ def with_sampling(docs: DataFrame, name: str = "sampling", doc_id: str = "doc_id
 
     ``targets`` maps ``source``, ``lang`` and ``topic`` to wanted token
     shares per value; a marginal without targets gets its own shares,
-    tempered towards the rare values.  Null values and values under one
-    percent of the tokens form one group, whose key is None.  ``kept``
+    tempered towards the rare values.  Null values, and values under a
+    thousandth of the tokens that no target names, form one group, whose key
+    is None.  ``kept``
     depends on the id alone, so repeated rows are kept or dropped together;
     rows without id are always kept, as are documents without words.  An
     empty table stays empty.
@@ -97,8 +98,10 @@ def with_sampling(docs: DataFrame, name: str = "sampling", doc_id: str = "doc_id
     cells = staged(marked.groupBy(*[F.col(c).cast("string").alias(k) for k, c in columns.items()])
                    .agg(F.sum(tokens).alias("tokens")), "cells")
     total = cells.agg(F.sum("tokens")).first()[0] or 0
+    named = {k: [str(v) for v in (targets or {}).get(k, {}) if v is not None] for k in columns}
     shares = {k: {r[0]: r[1] / total for r in cells.groupBy(k).agg(F.sum("tokens").alias("n"))
-                  .where((F.col("n") >= LEAST_SHARE * total) & F.col(k).isNotNull() & (F.col("n") > 0)).collect()}
+                  .where((F.col("n") >= LEAST_SHARE * total) | F.col(k).isin(named[k]))
+                  .where(F.col(k).isNotNull() & (F.col("n") > 0)).collect()}
               for k in columns}
     grouped = [F.when(F.col(k).isin(list(shares[k])), F.col(k)).alias(k) for k in columns]
     rows = cells.select(*grouped, "tokens").groupBy(*columns).agg(F.sum("tokens").alias("tokens")).collect()

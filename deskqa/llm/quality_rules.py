@@ -111,7 +111,9 @@ def _models(texts: DataFrame, prior_rows: int) -> DataFrame:
     groups = texts.groupBy("lang", "source").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
 
     def estimate(chunk: pd.DataFrame) -> pd.DataFrame:
-        centre, spread = robust_estimate(np.stack(chunk["shape"].to_list()))
+        # Ordered by value, so that the estimate does not depend on how rows arrive.
+        shapes = np.array(sorted(map(tuple, chunk["shape"])))
+        centre, spread = robust_estimate(shapes)
         return pd.DataFrame([(chunk["lang"].iloc[0], chunk["source"].iloc[0], len(chunk), [*centre, *spread.ravel()])],
                             columns=["lang", "source", "n", "estimate"])
 

@@ -104,14 +104,14 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
     def present(batches):
         for batch in batches:
-            yield pd.DataFrame({"x": [np.flatnonzero(r) for r in chain.features(batch["text"])],
-                                "label": batch["label"]})
+            x = chain.features(batch["text"])
+            yield pd.DataFrame({"at": [np.flatnonzero(r) for r in x], "value": [r[r != 0] for r in x], "label": batch["label"]})
 
-    rows = sample.mapInPandas(present, "x array<int>, label double").toPandas()
+    rows = sample.mapInPandas(present, "at array<int>, value array<float>, label double").toPandas()
     x = np.zeros((len(rows), len(known)), np.float32)
-    for row, hits in zip(x, rows["x"]):
-        row[list(hits)] = 1
-    targets = [x[:, [chain.words[w.encode()] for w in group]].any(1) for group in CATEGORY_WORDS.values()]
+    for row, at, value in zip(x, rows["at"], rows["value"]):
+        row[np.asarray(at, int)] = value
+    targets = [(x[:, [chain.words[w.encode()] for w in group]] > 0).any(1) for group in CATEGORY_WORDS.values()]
     for y in (*targets, rows["label"].to_numpy() > 0):
         weights = linear.fit(x, y.astype(float), ridge)
         if not len(rows):  # nothing is known to be toxic

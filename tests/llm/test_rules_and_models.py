@@ -5,6 +5,7 @@ import numpy as np
 from corpora import by_id, documents, prose
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from deskqa.llm import line_templates, linear, mixing, quality_model, quality_rules, toxicity
 
@@ -153,3 +154,21 @@ def test_quality_on_held_out_documents(spark):
     assert right >= 196 and 0 <= found[400].score <= 1
     same = quality_model.with_quality(docs, quality_model.train(docs, labels.limit(0)), "score")
     assert same.count() == 402
+
+
+def test_named_rare_source_meets_its_target(spark):
+    texts = [prose(k, 2000 if k % 50 else 40) for k in range(300)]
+    sources = ["tiny" if k % 50 == 0 else "big" for k in range(300)]
+    docs = documents(spark, texts, sources=sources)
+    found = by_id(mixing.with_sampling(docs, "s", targets={"source": {"big": 0.9996, "tiny": 0.0004}}))
+    words = {name: sum(found[k].s.n_tokens for k in found if sources[k] == name) for name in ("big", "tiny")}
+    assert words["tiny"] < 0.001 * words["big"]
+    sampled = {name: sum(found[k].s.n_tokens * found[k].s.probability for k in found if sources[k] == name) for name in words}
+    # Languages and topics have targets of their own, so the share is met nearly, not exactly.
+    assert 0.0003 < sampled["tiny"] / sum(sampled.values()) < 0.0005
+
+
+def test_estimate_of_a_group_does_not_depend_on_row_order(spark):
+    docs = documents(spark, [prose(k, 60 + k % 40) for k in range(150)])
+    a, b = (by_id(quality_rules.with_quality_rules(d)) for d in (docs.coalesce(1).orderBy("doc_id"), docs.coalesce(1).orderBy(F.desc("doc_id"))))
+    assert {k: r.distance for k, r in a.items()} == {k: r.distance for k, r in b.items()}
