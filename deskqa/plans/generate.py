@@ -28,6 +28,7 @@ from deskqa.operators.prompts import qa_requests as build_qa_requests
 from deskqa.operators.prompts import quality_requests as build_quality_requests
 from deskqa.operators.records import lookup_tickets
 from deskqa.operators.retrieval import top_k
+from deskqa.operators.rows import keep_rows
 from deskqa.plans import docs as docs_plans
 from deskqa.session import scratch_path
 from deskqa.sources.index import read_chunk_index
@@ -118,7 +119,8 @@ def staged_replies(requests: DataFrame, source, stage_path: str, waves: int = 4)
     ``sent``: how often the request was sent before, null if never.
     """
     spark = requests.sparkSession
-    keyed = requests.withColumn("request", F.xxhash64("messages", "response_schema", "temperature", "max_tokens"))
+    # Kept apart from what builds the requests, which would otherwise run once for each use below.
+    keyed = keep_rows(requests, lambda r: r["source_path"].isNotNull()).withColumn("request", F.xxhash64("messages", "response_schema", "temperature", "max_tokens"))
     known = _staged(spark, stage_path).select("source_path", "request", F.col("status").alias("_status"), F.col("sends").alias("sent"))
     # Requests are computed once and written beside the stage; the waves and
     # the final join read them.  Answered ones keep only their key.
