@@ -16,7 +16,6 @@ from deskqa.sources.tables import read_table
 
 
 def _replies(spark, tables_dir) -> DataFrame:
-    # Reply parsing is CPU-bound; small inputs are spread over all cores.
     return read_table(spark, tables_dir, "model_replies")
 
 

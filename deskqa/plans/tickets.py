@@ -26,7 +26,6 @@ NORMALIZED_FIELDS = ("number", "state", "category", "subcategory", "u_resource",
 
 
 def _tickets(spark, tables_dir) -> DataFrame:
-    # Per-ticket text work is CPU-bound; small inputs are spread over all cores.
     return read_table(spark, tables_dir, "tickets")
 
 
