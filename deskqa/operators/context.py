@@ -6,6 +6,9 @@ work notes 0.25.  Blank or stock closing notes drop the resolution section
 and give half its budget to each thread.  The joined text is truncated to
 ``M`` once more.
 
+Texts attached to a ticket, where given, form a sixth section of share 0.10
+between resolution and comments, which the comments give up.
+
 The builder is staged over named columns so that Catalyst keeps each
 intermediate value computed once instead of inlining it into every use.
 """
@@ -20,6 +23,8 @@ from deskqa.operators.threads import pack_thread
 
 # Section shares of the context budget.
 SHARES = {"metadata": 0.10, "problem": 0.15, "resolution": 0.20, "comments": 0.30, "notes": 0.25}
+ATTACHMENT_SHARE = 0.10
+COMMENT_SHARE_BESIDE_ATTACHMENTS = 0.20
 
 # User categories that say nothing about the ticket.
 UNINFORMATIVE_USER_CATEGORIES = ("important", "other")
@@ -33,9 +38,13 @@ def _budget(max_chars: int, share: float) -> int:
 
 def with_ticket_context(df: DataFrame, max_chars: int = DEFAULT_CONTEXT_CHARS,
                         out: str = "ticket_context", incident: str = "incident_fields",
-                        discussions: str = "discussions", keep_sections: bool = False) -> DataFrame:
+                        discussions: str = "discussions", keep_sections: bool = False,
+                        attachments: str | None = None) -> DataFrame:
     """Add the model context column ``out`` built from the ticket structs.
 
+    ``attachments`` names a column of attached texts; tickets without any
+    get the same context as without it.
+
     With ``keep_sections`` the per-section texts and budgets are kept as a
     ``sections`` array of (name, text, budget) structs, for budget tuning.
     """
@@ -45,6 +54,10 @@ def with_ticket_context(df: DataFrame, max_chars: int = DEFAULT_CONTEXT_CHARS,
     b_res = _budget(max_chars, SHARES["resolution"])
     b_com = _budget(max_chars, SHARES["comments"])
     b_notes = _budget(max_chars, SHARES["notes"])
+    attached = F.array_join(attachments, "\n\n") if attachments else F.lit("")
+    comment_room = F.lit(b_com)
+    if attachments:
+        comment_room = F.when(F.col("_c_attached") != "", F.lit(_budget(max_chars, COMMENT_SHARE_BESIDE_ATTACHMENTS))).otherwise(comment_room)
 
     cols = list(df.columns)
     staged = df.withColumns({
@@ -52,6 +65,7 @@ def with_ticket_context(df: DataFrame, max_chars: int = DEFAULT_CONTEXT_CHARS,
         "_c_sub": norm(inc["subcategory"]), "_c_code": norm(inc["close_code"]),
         "_c_ucat": norm(inc["u_user_category"]), "_c_title": norm(inc["short_description"]),
         "_c_desc": norm(inc["description"]), "_c_notes": norm(inc["close_notes"]),
+        "_c_attached": F.coalesce(attached, F.lit("")),
     })
     meta = F.concat_ws(
         " | ",
@@ -86,9 +100,10 @@ def with_ticket_context(df: DataFrame, max_chars: int = DEFAULT_CONTEXT_CHARS,
         "_c_resolution": F.when(F.col("_c_has_res"), truncate_at_sentence("_c_notes", b_res))
         .otherwise(F.lit("")),
         "_c_comments": pack_thread(F.col(discussions)["customer_facing_comments"],
-                                   F.lit(b_com) + extra),
+                                   comment_room + extra),
         "_c_worknotes": pack_thread(F.col(discussions)["internal_work_notes"],
                                     F.lit(b_notes) + extra),
+        "_c_attachments": truncate_at_sentence("_c_attached", _budget(max_chars, ATTACHMENT_SHARE)),
     })
 
     def section(colname, prefix):
@@ -99,6 +114,7 @@ def with_ticket_context(df: DataFrame, max_chars: int = DEFAULT_CONTEXT_CHARS,
         F.when(F.col("_c_meta") != "", F.col("_c_meta")),
         section("_c_problem", "\n"),
         section("_c_resolution", "\nResolution:\n"),
+        *([section("_c_attachments", "\nAttachments:\n")] if attachments else []),
         section("_c_comments", "\nComments:\n"),
         section("_c_worknotes", "\nWork Notes:\n"),
     ))
@@ -111,7 +127,8 @@ def with_ticket_context(df: DataFrame, max_chars: int = DEFAULT_CONTEXT_CHARS,
         extra_cols.append(F.array(
             sec("metadata", "_c_meta", F.lit(b_meta)), sec("problem", "_c_problem", F.lit(b_prob)),
             sec("resolution", "_c_resolution", F.lit(b_res)),
-            sec("comments", "_c_comments", F.lit(b_com) + extra),
+            *([sec("attachments", "_c_attachments", F.lit(_budget(max_chars, ATTACHMENT_SHARE)))] if attachments else []),
+            sec("comments", "_c_comments", comment_room + extra),
             sec("work_notes", "_c_worknotes", F.lit(b_notes) + extra)).alias("sections"))
     return staged.select(*cols, truncate_at_sentence("_c_joined", max_chars).alias(out), *extra_cols)
 

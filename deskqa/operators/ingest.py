@@ -4,7 +4,8 @@ Files arrive as a binary file listing: ``path``, ``modification_time``,
 ``length``, ``content``.  Each file is parsed once, into a variant; its
 outcome is ``parse_error``, ``filtered`` (a rejection rule failed) or
 ``written``.  Unknown keys and nested values pass through unchanged; only
-the top-level ``attachments`` key is dropped from written records.
+the top-level ``attachments`` key is dropped from written records, or cut
+down to the texts it holds.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from deskqa.functions.json import is_one_value, json_elements
 from deskqa.functions.text import norm
+from deskqa.operators.joins import broadcast_if_small
 from deskqa.operators.rules import RULE_INPUT, RuleSet, failed_rule, rule_inputs
 
 INCIDENT_FIELDS = ("number", "sys_id", "opened_at", "closed_at", "state", "active", "priority",
@@ -87,6 +89,22 @@ def without_attachments(obj: Column) -> Column:
     return F.map_filter(top_level(obj), lambda k, v: k != "attachments")
 
 
+def attached_texts(obj: Column) -> Column:
+    """The normed texts among an export's attachments, in list order.
+
+    An attachment is text when its ``content_base64`` is valid Base64 of
+    valid UTF-8 without NUL; others and blank ones are left out.
+    """
+    contents = F.transform(F.try_variant_get(obj, "$.attachments", "array<variant>"),
+                           lambda a: F.try_variant_get(a, "$.content_base64", "variant"))
+    encoded = F.transform(F.filter(contents, lambda v: F.schema_of_variant(v) == "STRING"),
+                          lambda v: F.try_variant_get(v, "$", "string"))
+    valid = F.filter(encoded, lambda t: (F.length(t) % 4 == 0) & t.rlike(r"^[A-Za-z0-9+/]*+={0,2}\z"))
+    decoded = F.transform(valid, lambda t: F.unbase64(t).cast("string"))
+    texts = F.transform(F.filter(decoded, lambda t: F.is_valid_utf8(t) & ~t.contains("\x00")), norm)
+    return F.coalesce(F.filter(texts, lambda t: t != ""), F.array().cast("array<string>"))
+
+
 def incident_view(obj: Column) -> Column:
     """Typed ``incident_fields`` struct from a parsed object; a non-object
     value (or a missing one) gives all-null fields."""
@@ -102,11 +120,13 @@ def export_number(obj: Column) -> Column:
 
 
 def classify_exports(files: DataFrame, rules: RuleSet, root_mode: str = "relative",
-                     root: str = "", keep_attachments: bool = False) -> DataFrame:
+                     root: str = "", keep_attachments: bool = False,
+                     attachment_texts: bool = False) -> DataFrame:
     """One row per considered file: path, outcome, failed_rule, incident_number, record.
 
     ``record`` is the JSON text to write (null unless written): the parsed
-    object without ``attachments`` (unless ``keep_attachments``) and with ``source_path`` stamped, either
+    object without ``attachments`` (unless ``keep_attachments``; with
+    ``attachment_texts`` only the texts in them stay) and with ``source_path`` stamped, either
     the path relative to the export root (``relative``), the file name alone
     (``name``) or ``root`` + path as discovered.
     """
@@ -121,8 +141,14 @@ def classify_exports(files: DataFrame, rules: RuleSet, root_mode: str = "relativ
     staged = staged.select(
         "path", "modification_time", "obj", outcome.alias("outcome"),
         F.when(F.col("error").isNull(), F.col("_rule")).alias("failed_rule"),
-        F.when(F.col("error").isNull(), export_number(F.col("obj"))).alias("incident_number"))
-    record = F.to_json(stamped_record(F.col("obj"), source, keep_attachments))
+        F.when(F.col("error").isNull(), export_number(F.col("obj"))).alias("incident_number"),
+        *([attached_texts(F.col("obj")).alias("_texts")] if attachment_texts else []))
+    entries = stamped_record(F.col("obj"), source, keep_attachments and not attachment_texts)
+    if attachment_texts:
+        texts = F.to_variant_object(F.transform("_texts", lambda t: F.struct(t.alias("text"))))
+        kept = F.create_map(F.lit("attachments"), F.try_variant_get(texts, "$", "variant"))
+        entries = F.map_concat(entries, F.map_filter(kept, lambda k, v: F.size("_texts") > 0))
+    record = F.to_json(entries)
     return staged.select("path", "modification_time", "outcome", "failed_rule", "incident_number",
                          F.when(F.col("outcome") == "written", record).alias("record"))
 
@@ -133,3 +159,16 @@ def stamped_record(obj: Column, source_path: Column, keep_attachments: bool = Fa
     as_variant = F.try_variant_get(F.to_variant_object(F.array(source_path)), "$[0]", "variant")
     stamp = F.create_map(F.lit("source_path"), as_variant)
     return F.map_concat(entries, stamp)
+
+
+def withhold(classified: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Classified exports where records of withdrawn incidents are not written.
+
+    Their outcome is ``withdrawn`` and their record null.  ``withdrawn`` has
+    distinct lower-cased incident numbers in ``number``.
+    """
+    numbers = broadcast_if_small(withdrawn.select("number", F.lit(True).alias("_withdrawn")), withdrawn)
+    joined = classified.join(numbers, F.lower("incident_number") == F.col("number"), "left")
+    gone = (F.col("outcome") == "written") & F.col("_withdrawn").isNotNull()
+    return joined.withColumns({"outcome": F.when(gone, F.lit("withdrawn")).otherwise(F.col("outcome")),
+                               "record": F.when(~gone, F.col("record"))}).select(*classified.columns)

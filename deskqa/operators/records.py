@@ -3,11 +3,14 @@ search and de-duplication of re-exported incidents."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskqa.functions.text import norm
 from deskqa.operators.context import DEFAULT_CONTEXT_CHARS, with_ticket_context
+from deskqa.operators.joins import broadcast_if_small
+from deskqa.operators.models import stage
+from deskqa.session import scratch_path
 
 # Identity and category fields copied from incident_fields after norm.
 FLAT_FIELDS = ("state", "category", "subcategory", "u_resource", "short_description", "close_code")
@@ -150,15 +153,26 @@ def search_tickets(tickets: DataFrame, terms=(), filters=()) -> DataFrame:
     return s.withColumn("_blob", search_blob(s)).where(search_predicate(terms, filters)).drop("_blob")
 
 
+# Length of the text pieces by which saved searches find their tickets.
+PIECE_CHARS = 3
+
+
+def _pieces(text: Column, length: int) -> Column:
+    """All distinct substrings of ``length`` characters."""
+    starts = F.when(F.length(text) >= length, F.sequence(F.lit(1), F.length(text) - length + 1)).otherwise(F.array())
+    return F.array_distinct(F.transform(starts, lambda at: F.substring(text, at, F.lit(length))))
+
+
 def batch_search(tickets: DataFrame, searches: DataFrame) -> DataFrame:
     """Run every saved search over every ticket: search_id, matches, first_match.
 
-    Saved searches are a small table of queries; it is broadcast against
-    the ticket summaries (only when its size is within the broadcast
-    bound) and each (search, ticket) test is a single expression over the
-    ticket's blob and fields.  The join emits only matches and is then
-    aggregated per search.
+    A ticket can only match when it holds every three-letter piece of every
+    searched word.  So tickets are listed by the pieces that searches ask
+    for, each search is joined to the list of its rarest piece, and only
+    those tickets are tested in full.  A search without any text matches all
+    tickets, which takes one count.
     """
+    spark = tickets.sparkSession
     s = ticket_summaries(tickets)
     s = s.select("source_path", "incident_number", "sys_id", "state", "category", "subcategory",
                  "u_resource", "close_code", search_blob(s).alias("_blob"))
@@ -170,7 +184,7 @@ def batch_search(tickets: DataFrame, searches: DataFrame) -> DataFrame:
                      lambda f: f["field"].isNotNull() & f["value"].isNotNull()),
             lambda f: F.struct(F.lower(f["field"]).alias("field"), F.lower(f["value"]).alias("value")),
         ).alias("_filters"),
-    )
+    ).withColumn("_q", F.xxhash64("search_id", "_terms", "_filters"))
 
     def field_value(name: Column) -> Column:
         expr = F.col("_blob")
@@ -182,26 +196,65 @@ def batch_search(tickets: DataFrame, searches: DataFrame) -> DataFrame:
         F.forall("_terms", lambda t: F.col("_blob").contains(F.coalesce(t, F.lit(""))))
         & F.forall("_filters", lambda f: field_value(f["field"]).contains(f["value"]))
     )
-    from deskqa.operators.joins import broadcast_if_small
-
-    hits = s.join(broadcast_if_small(q, searches), matches, "inner")
-    counted = hits.groupBy("search_id").agg(F.count(F.lit(1)).alias("matches"),
-                                            F.min("source_path").alias("first_match"))
+    # Searched fields are part of the blob, so all texts of a search must be in it.
+    texts = F.filter(F.concat("_terms", F.transform("_filters", lambda f: f["value"])), lambda t: t != "")
+    texts = q.select("_q", F.explode(F.array_distinct(texts)).alias("text")).distinct()
+    pieces = F.when(F.length("text") < PIECE_CHARS, F.array("text")).otherwise(_pieces(F.col("text"), PIECE_CHARS))
+    asked = stage(texts.select("_q", F.explode(pieces).alias("piece")).distinct(), scratch_path(spark, "search-pieces"))
+    lengths = [r[0] for r in asked.select(F.length("piece")).distinct().collect()]
+    held = F.flatten(F.array(*[_pieces(F.col("_blob"), n) for n in lengths])) if lengths else F.array().cast("array<string>")
+    wanted = asked.select("piece").distinct()
+    listed = stage(s.select("source_path", F.explode(held).alias("piece")).join(
+        broadcast_if_small(wanted), "piece", "left_semi"), scratch_path(spark, "tickets-by-piece"))
+    counts = listed.groupBy("piece").agg(F.count("*").alias("n"))
+    rarest = asked.join(counts, "piece", "left").groupBy("_q").agg(
+        F.min_by("piece", F.struct(F.coalesce("n", F.lit(0)), "piece")).alias("piece"))
+    candidates = listed.join(rarest, "piece").select("_q", F.col("source_path").alias("_path")).distinct()
+    tested = s.join(candidates, F.col("source_path") == F.col("_path")).join(q, "_q").where(matches)
+    counted = tested.groupBy("search_id").agg(F.count(F.lit(1)).alias("matches"), F.min("source_path").alias("first_match"))
+    everything = s.agg(F.count(F.lit(1)).alias("matches"), F.min("source_path").alias("first_match")).first()
+    blank = q.join(rarest, "_q", "left_anti").select(
+        "search_id", F.lit(everything.matches).alias("matches"), F.lit(everything.first_match).cast("string").alias("first_match"))
+    counted = counted.unionByName(blank).groupBy("search_id").agg(
+        F.sum("matches").alias("matches"), F.min("first_match").alias("first_match"))
     return (searches.select("search_id").join(counted, "search_id", "left")
             .select("search_id", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"),
                     "first_match"))
 
 
-def take_first(df: DataFrame, n: int, order_by: str = "source_path", offset: int = 0) -> DataFrame:
+def with_positions(df: DataFrame, order_by: str) -> DataFrame:
+    """Every row with its ``position`` (from 0) in the order of a column.
+
+    The rows are sorted in ranges, many tasks at a time, and each range
+    starts at the number of rows before it.
+    """
+    spark = df.sparkSession
+    # The lower 33 bits of this id count the rows of a partition.
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    ranges = stage(df.repartitionByRange(order_by).sortWithinPartitions(order_by)
+                   .withColumns({"_range": F.spark_partition_id(), "_row": row}), scratch_path(spark, "sorted-ranges"))
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("_n"))
+    # One row per range.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return ranges.join(F.broadcast(starts), "_range").select(*df.columns, (F.col("_start") + F.col("_row")).alias("position"))
+
+
+# Up to this position a page is cut from the first rows of each partition.
+SHALLOW_ROWS = 100_000
+
+
+def take_first(df: DataFrame, n: int, order_by: str = "source_path", offset: int = 0,
+               shallow_rows: int = SHALLOW_ROWS) -> DataFrame:
     """Rows at positions offset .. offset+n-1 of the order, with their position.
 
-    Uses a global top-(offset+n) sort: each partition keeps only its own
-    first offset+n rows before the single merge, so cost stays bounded by
-    the page, not the table.
+    For pages near the start each partition keeps only its own first
+    offset+n rows before a single merge.  For deep pages all rows get their
+    position in parallel (:func:`with_positions`).
     """
+    if offset + n > shallow_rows:
+        return with_positions(df, order_by).where(F.col("position").between(offset, offset + n - 1))
     top = df.orderBy(F.col(order_by).asc()).limit(offset + n)
-    from pyspark.sql import Window
-
     ranked = top.withColumn("position", (F.row_number().over(Window.orderBy(F.col(order_by))) - 1)
                             .cast("bigint"))
     return ranked.where(F.col("position") >= offset)
@@ -216,8 +269,6 @@ def lookup_tickets(tickets: DataFrame, needles: DataFrame, needle_col: str = "in
     reduced to (number, min path) with a partial aggregation, so a number
     that repeats many times is combined map-side.
     """
-    from deskqa.operators.joins import broadcast_if_small
-
     req = needles.select(key, norm(F.col(needle_col)).alias("needle"))
     wanted = req.select(F.col("needle").alias("n")).where(F.col("n") != "").distinct()
     numbered = tickets.select(incident_number().alias("n"), "source_path").where(F.col("n") != "")

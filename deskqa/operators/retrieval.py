@@ -13,6 +13,12 @@ are never materialized as rows.  Two plans:
   emits its local top k per query, and a per-query merge of at most
   ``k * chunk_blocks`` candidates keeps the global top k.
 
+Beyond the broadcast bound, chunks are first put into clusters of known
+radius.  A query skips a cluster when even a chunk at its edge would score
+less than the k hits already found, so close pages are not compared with
+far tickets.  Where that would spare less than half of the pairs, the plain
+blocked plan runs.
+
 Scores are computed in doubles.  Ties are ranked by (path, chunk_no), with
 scores compared after rounding to 12 decimals so that summation-order noise
 cannot reorder equal scores.
@@ -25,6 +31,7 @@ blocked kernel keyed by cluster.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -41,6 +48,9 @@ from deskqa.session import ensure_importable, scratch_path
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 # Scores evaluated per NumPy product (query rows x chunk columns).
 PRODUCT_CELLS = 4_000_000
+# Mean rows of a cluster in the pruned search, and most clusters: their centres are broadcast.
+CLUSTER_ROWS = 1000
+MAX_CLUSTERS = 4096
 RANK_DECIMALS = 12
 
 HIT_SCHEMA = T.StructType([
@@ -156,6 +166,88 @@ def top_k_blocked(queries: DataFrame, chunks: DataFrame, k: int, query_block_row
     return _rank(cands, k, decimals)
 
 
+@dataclass
+class ClusteredChunks:
+    """Chunks (path, chunk_no, vec, cluster) with each cluster's centre, radius and number of chunks."""
+
+    chunks: DataFrame
+    centres: np.ndarray
+    radii: np.ndarray
+    sizes: np.ndarray
+
+    def nearest(self, vecs: np.ndarray, k: int) -> list[np.ndarray]:
+        """For each query the clusters with the most similar centres, as many as hold ``k`` chunks."""
+        order = np.argsort(-(vecs @ self.centres.T), axis=1, kind="stable")
+        needed = (np.cumsum(self.sizes[order], axis=1) < k).sum(axis=1) + 1
+        return [row[:n] for row, n in zip(order, needed)]
+
+    def promising(self, vecs: np.ndarray, least: np.ndarray, k: int, decimals: int) -> list[np.ndarray]:
+        """The other clusters where a chunk could score ``least`` or more, up to rounding."""
+        best = vecs @ self.centres.T + np.linalg.norm(vecs, axis=1)[:, None] * self.radii
+        slack = 10.0 ** -decimals + 1e-9 * (1 + np.abs(best))
+        hopeful = best + slack >= least[:, None]
+        for row, known in zip(hopeful, self.nearest(vecs, k)):
+            row[known] = False
+        return [np.flatnonzero(row) for row in hopeful]
+
+
+def cluster_chunks(chunks: DataFrame, cluster_rows: int = CLUSTER_ROWS, seed: int = 7) -> ClusteredChunks:
+    """K-means clusters of all chunk vectors, staged with their radii."""
+    spark = chunks.sparkSession
+    ensure_importable(spark)
+    points = chunks.select(array_to_vector(F.col("vec").cast("array<double>")).alias("features"))
+    count = min(max(2, chunks.count() // cluster_rows), MAX_CLUSTERS)
+    centres = np.array(KMeans(k=count, maxIter=10, seed=seed).fit(points).clusterCenters())
+    shared = spark.sparkContext.broadcast(centres)
+
+    @F.pandas_udf("cluster int, distance double")
+    def place(vecs: pd.Series) -> pd.DataFrame:
+        m, c = _matrix(vecs), shared.value
+        at = np.argmin((c * c).sum(axis=1) - 2 * m @ c.T, axis=1)
+        return pd.DataFrame({"cluster": at.astype(np.int32), "distance": np.linalg.norm(m - c[at], axis=1)})
+
+    placed = stage(chunks.select("path", "chunk_no", "vec", place("vec").alias("place")).select(
+        "path", "chunk_no", "vec", "place.*"), scratch_path(spark, "clustered-chunks"))
+    radii, sizes = np.zeros(len(centres)), np.zeros(len(centres), np.int64)
+    for r in placed.groupBy("cluster").agg(F.max("distance").alias("radius"), F.count("*").alias("n")).collect():
+        radii[r.cluster], sizes[r.cluster] = r.radius, r.n
+    return ClusteredChunks(placed.drop("distance"), centres, radii, sizes)
+
+
+def top_k_pruned(queries: DataFrame, chunks: DataFrame, k: int, decimals: int = RANK_DECIMALS,
+                 cluster_rows: int = CLUSTER_ROWS) -> DataFrame:
+    """Exact top k that skips clusters of chunks too far from a query.
+
+    ``queries`` has (qid, vec) with unique, non-null ``qid``.
+    """
+    spark = queries.sparkSession
+    queries = stage(queries.select("qid", "vec"), scratch_path(spark, "search-queries"))
+    index = cluster_chunks(chunks, cluster_rows)
+    found = ClusteredChunks(None, index.centres, index.radii, index.sizes)
+    shared = spark.sparkContext.broadcast(found)
+
+    @F.pandas_udf("array<int>")
+    def nearest(vecs: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.nearest(_matrix(vecs), k))
+
+    @F.pandas_udf("clusters array<int>, pairs bigint")
+    def promising(vecs: pd.Series, least: pd.Series) -> pd.DataFrame:
+        clusters = shared.value.promising(_matrix(vecs), least.to_numpy(), k, decimals)
+        return pd.DataFrame({"clusters": clusters, "pairs": [int(shared.value.sizes[c].sum()) for c in clusters]})
+
+    near = stage(top_k_blocked(queries.withColumn("cluster", F.explode(nearest("vec"))), index.chunks, k,
+                               key="cluster", decimals=decimals), scratch_path(spark, "near-hits"))
+    least = near.groupBy("qid").agg(F.min("score").alias("least"))
+    left = stage(queries.join(least, "qid").select("qid", "vec", promising("vec", "least").alias("left")).select(
+        "qid", "vec", "left.*"), scratch_path(spark, "promising-clusters"))
+    work = left.agg(F.sum("pairs").alias("pairs"), F.count("*").alias("n")).first()
+    if (work.pairs or 0) > work.n * int(index.sizes.sum()) / 2:
+        return top_k_blocked(queries, index.chunks, k, decimals=decimals)
+    further = top_k_blocked(left.select("qid", "vec", F.explode("clusters").alias("cluster")), index.chunks, k,
+                            key="cluster", decimals=decimals)
+    return _rank(near.unionByName(further).drop("rank"), k, decimals)
+
+
 def top_k(queries: DataFrame, chunks: DataFrame, k: int = 3,
           max_broadcast_bytes: int = BROADCAST_MAX_BYTES, encoder=None,
           text_col: str | None = None, decimals: int = RANK_DECIMALS) -> DataFrame:
@@ -164,7 +256,7 @@ def top_k(queries: DataFrame, chunks: DataFrame, k: int = 3,
     Queries carry ``vec``, or ``text_col`` to be embedded with ``encoder``.
     Scores that agree to ``decimals`` places are ties.
     The chunk side is broadcast only when its row count times vector width
-    is proven under ``max_broadcast_bytes``; otherwise the blocked plan runs.
+    is proven under ``max_broadcast_bytes``; otherwise the pruned plan runs.
     """
     width_row = chunks.select(F.max(F.size("vec")).alias("w"), F.count(F.lit(1)).alias("n")).first()
     width, n = (width_row.w or 0), width_row.n
@@ -174,7 +266,7 @@ def top_k(queries: DataFrame, chunks: DataFrame, k: int = 3,
                                encoder, text_col, decimals)
     if encoder is not None:
         queries = embed(queries, text_col, encoder, out="vec", element_type="double")
-    return top_k_blocked(queries, chunks, k, decimals=decimals)
+    return top_k_pruned(queries, chunks, k, decimals)
 
 
 def approx_top_k(queries: DataFrame, chunks: DataFrame, k: int = 3, probed: float = 0.25,

@@ -203,8 +203,9 @@ def run_qa_dataset(spark: SparkSession, tickets: DataFrame, quality_source, qa_s
             check_output(spark, path, overwrite)
     if config.limit is not None:
         tickets = tickets.orderBy("source_path").limit(config.limit)
-    base = with_ticket_context(tickets.select("source_path", "incident_fields", "metadata",
-                                              "discussions"), config.context_chars)
+    attached = "attachment_texts" if "attachment_texts" in tickets.columns else None
+    base = with_ticket_context(tickets.select("source_path", "incident_fields", "metadata", "discussions",
+                                              *([attached] if attached else [])), config.context_chars, attachments=attached)
     identity = D.ticket_identity(base, "ticket_context")
     quality = staged_replies(
         build_quality_requests(identity, config.context_chars, config.quality, template=config.quality_template),

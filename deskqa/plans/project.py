@@ -23,13 +23,14 @@ class ProjectRun:
 
 
 def run_project(spark: SparkSession, files: DataFrame, rules: RuleSet, pages: DataFrame, quality_source, qa_source,
-                out: str, encoder=None, config: DatasetConfig = DatasetConfig()) -> ProjectRun:
+                out: str, encoder=None, config: DatasetConfig = DatasetConfig(), attachment_texts: bool = False) -> ProjectRun:
     """Ingest export files, index documentation pages and build the dataset under ``out``.
 
     ``out`` gets the folders ``shards``, ``index``, ``stage``, ``accepted``
     and ``rejected``.  ``files`` and ``pages`` are binary file listings.
+    With ``attachment_texts`` the models also see the texts attached to a ticket.
     """
-    ingest = ingest_exports(spark, files, rules, f"{out}/shards")
+    ingest = ingest_exports(spark, files, rules, f"{out}/shards", attachment_texts=attachment_texts)
     index = write_chunk_index(build_index_table(spark, pages, encoder), f"{out}/index")
     dataset = run_qa_dataset(spark, load_shard_tickets(spark, f"{out}/shards"), quality_source, qa_source,
                              f"{out}/stage", index, encoder, f"{out}/accepted", f"{out}/rejected", config=config)
