@@ -1,4 +1,6 @@
 import re
+from collections import Counter
+from math import log
 
 from corpora import by_id, documents, prose
 
@@ -49,6 +51,36 @@ def test_concatenated_names_are_blocked(spark):
     assert [r.address.verdict for _, r in sorted(found.items())] == ["block"] * 20 + ["allow"] * 80
 
 
+def test_scores_equal_a_plain_count(spark):
+    # Made-up pages: a word in one text only, repeated rows, null and very long values.
+    texts = ["garden house weather news"] * 3 + ["zymurgy", None, "", "news " * 20_000]
+    urls = ["http://gardenhouse.example.org/a", "http://casinonews.example.org/b", "http://casinonews.example.org/b",
+            "http://newszymurgy.example.org/c/News", None, "http://1.2.3.4/5", "http://x.org/" + "house" * 600]
+    df = spark.createDataFrame([(k % 6, u, h, "x", 1) for k, (u, h) in enumerate(zip(urls, texts))],
+                               "page_id bigint, url string, html string, salt string, address int")
+    got = url_filter.judge_pages(df, {}, "judged")
+    assert got.columns == [*df.columns, "judged"]
+    counts = Counter(w for t in texts for w in (t or "").split())
+    floor = max(1, max(counts.values()) // 100)
+    split = url_filter.Splitter(counts | {w: max(floor, counts[w]) for w in url_filter.BLOCK_WORDS}, counts.total() + 1).split
+    pages = []
+    for url in urls:
+        host, _, path = (url or "").partition("://")[2].partition("/")
+        pages.append([w + mark for part, mark in ((host, "."), (path.lower(), "")) for name in re.findall("[a-z]+", part) for w in split(name)])
+    assert "zymurgy." in pages[3] and "casino." in pages[1]
+    bad = [any(w.rstrip(".") in url_filter.BLOCK_WORDS for w in words) for words in pages]
+    seen = {b: Counter(w for words, x in zip(pages, bad) if x == b for w in words) for b in (True, False)}
+    every, prior = sum(c.total() for c in seen.values()), log((sum(bad) + 1) / (len(bad) - sum(bad) + 1))
+
+    def weight(word):
+        part = {b: (c[word] + url_filter.SMOOTHING * c.total() / every) / c.total() for b, c in seen.items()}
+        return log(part[True] / part[False])
+
+    want = {(u, round(prior + sum(map(weight, words)), 6)) for u, words in zip(urls, pages)}
+    rows = got.collect()
+    assert len(rows) == len(urls) and {(r.url, round(r.judged.score, 6)) for r in rows} == want
+
+
 def test_evidence_settles_pages_that_text_cannot(spark):
     english, german = (lambda k: "the of and that with " + re.sub("w", "th", prose(k, 40)),
                        lambda k: "der und nicht das ein " + re.sub("w", "sch", prose(k, 40)))
