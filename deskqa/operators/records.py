@@ -3,6 +3,10 @@ search and de-duplication of re-exported incidents."""
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +14,7 @@ from deskqa.functions.text import norm
 from deskqa.operators.context import DEFAULT_CONTEXT_CHARS, with_ticket_context
 from deskqa.operators.joins import broadcast_if_small
 from deskqa.operators.models import stage
-from deskqa.session import scratch_path
+from deskqa.session import ensure_importable, scratch_path
 
 # Identity and category fields copied from incident_fields after norm.
 FLAT_FIELDS = ("state", "category", "subcategory", "u_resource", "short_description", "close_code")
@@ -153,69 +157,69 @@ def search_tickets(tickets: DataFrame, terms=(), filters=()) -> DataFrame:
     return s.withColumn("_blob", search_blob(s)).where(search_predicate(terms, filters)).drop("_blob")
 
 
-# Length of the text pieces by which saved searches find their tickets.
-PIECE_CHARS = 3
-
-
-def _pieces(text: Column, length: int) -> Column:
-    """All distinct substrings of ``length`` characters."""
-    starts = F.when(F.length(text) >= length, F.sequence(F.lit(1), F.length(text) - length + 1)).otherwise(F.array())
-    return F.array_distinct(F.transform(starts, lambda at: F.substring(text, at, F.lit(length))))
-
-
-def batch_search(tickets: DataFrame, searches: DataFrame) -> DataFrame:
+# Most tickets and most searches that meet in one task.
+TICKET_BLOCK_ROWS = 20_000
+SEARCH_BLOCK_ROWS = 50_000
+FOUND_SCHEMA = "search_id bigint, matches bigint, first_match string"
+
+
+def _found(tickets: pd.DataFrame, searches: pd.DataFrame) -> pd.DataFrame:
+    """Each search's number of tickets among these, and the smallest path."""
+    tickets = tickets.sort_values("source_path")
+    paths, n = tickets["source_path"].tolist(), len(tickets)
+    texts = {name: tickets[name].tolist() for name in tickets.columns}
+    holding, found = {}, []
+    for search_id, fields, wanted in zip(searches["search_id"], searches["fields"], searches["texts"]):
+        bits = np.packbits(np.ones(n, bool))
+        for condition in zip(fields, wanted):
+            # Tested once for all searches that share it, and kept as one bit per ticket.
+            if condition not in holding:
+                name, text = condition
+                holding[condition] = np.packbits(np.fromiter((text in t for t in texts[name]), bool, n))
+            bits = bits & holding[condition]
+        hits = np.flatnonzero(np.unpackbits(bits, count=n))
+        if len(hits):
+            found.append((search_id, len(hits), paths[hits[0]]))
+    return pd.DataFrame(found, columns=["search_id", "matches", "first_match"])
+
+
+def batch_search(tickets: DataFrame, searches: DataFrame, ticket_block_rows: int = TICKET_BLOCK_ROWS,
+                 search_block_rows: int = SEARCH_BLOCK_ROWS) -> DataFrame:
     """Run every saved search over every ticket: search_id, matches, first_match.
 
-    A ticket can only match when it holds every three-letter piece of every
-    searched word.  So tickets are listed by the pieces that searches ask
-    for, each search is joined to the list of its rarest piece, and only
-    those tickets are tested in full.  A search without any text matches all
-    tickets, which takes one count.
+    Blocks of tickets meet blocks of searches, and each search leaves a task
+    as one count, so matching pairs of search and ticket are never rows.
     """
-    spark = tickets.sparkSession
+    ensure_importable(tickets.sparkSession)
+    ticket_blocks = max(1, math.ceil(tickets.count() / ticket_block_rows))
+    search_blocks = max(1, math.ceil(searches.count() / search_block_rows))
     s = ticket_summaries(tickets)
-    s = s.select("source_path", "incident_number", "sys_id", "state", "category", "subcategory",
-                 "u_resource", "close_code", search_blob(s).alias("_blob"))
-    q = searches.select(
-        "search_id",
-        F.transform(F.coalesce("terms", F.array()), lambda t: F.lower(t)).alias("_terms"),
-        F.transform(
-            F.filter(F.coalesce("filters", F.array()),
-                     lambda f: f["field"].isNotNull() & f["value"].isNotNull()),
-            lambda f: F.struct(F.lower(f["field"]).alias("field"), F.lower(f["value"]).alias("value")),
-        ).alias("_filters"),
-    ).withColumn("_q", F.xxhash64("search_id", "_terms", "_filters"))
-
-    def field_value(name: Column) -> Column:
-        expr = F.col("_blob")
-        for alias, target in reversed(list(SEARCH_FIELDS.items())):
-            expr = F.when(name == alias, F.lower(F.col(target))).otherwise(expr)
-        return expr
-
-    matches = (
-        F.forall("_terms", lambda t: F.col("_blob").contains(F.coalesce(t, F.lit(""))))
-        & F.forall("_filters", lambda f: field_value(f["field"]).contains(f["value"]))
-    )
-    # Searched fields are part of the blob, so all texts of a search must be in it.
-    texts = F.filter(F.concat("_terms", F.transform("_filters", lambda f: f["value"])), lambda t: t != "")
-    texts = q.select("_q", F.explode(F.array_distinct(texts)).alias("text")).distinct()
-    pieces = F.when(F.length("text") < PIECE_CHARS, F.array("text")).otherwise(_pieces(F.col("text"), PIECE_CHARS))
-    asked = stage(texts.select("_q", F.explode(pieces).alias("piece")).distinct(), scratch_path(spark, "search-pieces"))
-    lengths = [r[0] for r in asked.select(F.length("piece")).distinct().collect()]
-    held = F.flatten(F.array(*[_pieces(F.col("_blob"), n) for n in lengths])) if lengths else F.array().cast("array<string>")
-    wanted = asked.select("piece").distinct()
-    listed = stage(s.select("source_path", F.explode(held).alias("piece")).join(
-        broadcast_if_small(wanted), "piece", "left_semi"), scratch_path(spark, "tickets-by-piece"))
-    counts = listed.groupBy("piece").agg(F.count("*").alias("n"))
-    rarest = asked.join(counts, "piece", "left").groupBy("_q").agg(
-        F.min_by("piece", F.struct(F.coalesce("n", F.lit(0)), "piece")).alias("piece"))
-    candidates = listed.join(rarest, "piece").select("_q", F.col("source_path").alias("_path")).distinct()
-    tested = s.join(candidates, F.col("source_path") == F.col("_path")).join(q, "_q").where(matches)
-    counted = tested.groupBy("search_id").agg(F.count(F.lit(1)).alias("matches"), F.min("source_path").alias("first_match"))
-    everything = s.agg(F.count(F.lit(1)).alias("matches"), F.min("source_path").alias("first_match")).first()
-    blank = q.join(rarest, "_q", "left_anti").select(
-        "search_id", F.lit(everything.matches).alias("matches"), F.lit(everything.first_match).cast("string").alias("first_match"))
-    counted = counted.unionByName(blank).groupBy("search_id").agg(
+    searched = sorted(set(SEARCH_FIELDS.values()))
+    t = s.select("source_path", *[F.lower(c).alias(f"in_{c}") for c in searched], search_blob(s).alias("in_any")).withColumns({
+        "_tickets": F.pmod(F.xxhash64("source_path"), F.lit(ticket_blocks)).cast("int"),
+        "_searches": F.explode(F.sequence(F.lit(0), F.lit(search_blocks - 1)))})
+
+    def searched_in(field: Column) -> Column:
+        place = F.lit("in_any")
+        for alias, target in SEARCH_FIELDS.items():
+            place = F.when(field == alias, F.lit(f"in_{target}")).otherwise(place)
+        return place
+
+    terms = F.transform(F.coalesce("terms", F.array()), lambda t: F.struct(F.lit("in_any").alias("field"), F.lower(t).alias("text")))
+    filters = F.transform(F.coalesce("filters", F.array()), lambda f: F.struct(
+        F.when(f["field"].isNotNull(), searched_in(F.lower(f["field"]))).alias("field"), F.lower(f["value"]).alias("text")))
+    # Every ticket holds an empty text.
+    conditions = F.filter(F.concat(terms, filters), lambda c: c["field"].isNotNull() & (c["text"] != ""))
+    q = searches.select("search_id", conditions.alias("_c")).select(
+        "search_id", F.col("_c.field").alias("fields"), F.col("_c.text").alias("texts"),
+        F.pmod(F.xxhash64("search_id"), F.lit(search_blocks)).cast("int").alias("_searches"),
+        F.explode(F.sequence(F.lit(0), F.lit(ticket_blocks - 1))).alias("_tickets"))
+    keys = ["_tickets", "_searches"]
+
+    def block(tickets: pd.DataFrame, searches: pd.DataFrame) -> pd.DataFrame:
+        return _found(tickets.drop(columns=keys), searches)
+
+    counted = t.groupBy(*keys).cogroup(q.groupBy(*keys)).applyInPandas(block, FOUND_SCHEMA).groupBy("search_id").agg(
         F.sum("matches").alias("matches"), F.min("first_match").alias("first_match"))
     return (searches.select("search_id").join(counted, "search_id", "left")
             .select("search_id", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"),

@@ -44,6 +44,17 @@ def test_saved_searches_of_every_kind(spark, tables):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_saved_searches_count_in_blocks_instead_of_listing_pairs(spark):
+    tickets = spark.range(400).select(F.format_string("t%03d", "id").alias("source_path"), F.lit("open").alias("state"))
+    searches = spark.createDataFrame([(k, ["t"], [("state", "OPEN")]) for k in range(300)] + [(300, ["t1", "9"], [])],
+                                     "search_id bigint, terms array<string>, filters array<struct<field string, value string>>")
+    found = records.batch_search(tickets, searches, ticket_block_rows=100, search_block_rows=150)
+    want = {k: (400, "t000") for k in range(300)} | {300: (19, "t109")}
+    assert {r.search_id: (r.matches, r.first_match) for r in found.collect()} == want
+    # The join that brings the counts to the searches is the only one.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_deep_pages_equal_shallow_ones(spark, tables):
     t = read_table(spark, tables, "tickets").select("source_path")
     want = sorted(r["source_path"] for r in rows_of(tables, "tickets"))
