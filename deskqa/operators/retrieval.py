@@ -47,7 +47,7 @@ from deskqa.session import ensure_importable, scratch_path
 # Bytes of chunk vectors that may be replicated to every task.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 # Scores evaluated per NumPy product (query rows x chunk columns).
-PRODUCT_CELLS = 4_000_000
+PRODUCT_CELLS = 500_000
 # Mean rows of a cluster in the pruned search, and most clusters: their centres are broadcast.
 CLUSTER_ROWS = 1000
 MAX_CLUSTERS = 4096

@@ -1,11 +1,13 @@
 """Searches and pages over many tickets, compared with plain loops."""
 
+import tracemalloc
+
 import numpy as np
 from plain import rows_of
 from pyspark.sql import functions as F
 
 from deskqa.operators import records
-from deskqa.operators.retrieval import cluster_chunks, top_k, top_k_pruned
+from deskqa.operators.retrieval import _local_topk, cluster_chunks, top_k, top_k_pruned
 from deskqa.plans import tickets as jobs
 from deskqa.sources.tables import read_table
 
@@ -69,6 +71,22 @@ def hits(df):
     return {(r.qid, r.rank): (r.path, r.chunk_no) for r in df.collect()}
 
 
+def peak_bytes(queries, chunks):
+    rng = np.random.default_rng(8)
+    near = (np.array([f"p{k:06}" for k in range(chunks)], object), np.zeros(chunks, np.int32), rng.normal(size=(chunks, 26)))
+    asked = rng.normal(size=(queries, 26))
+    tracemalloc.start()
+    try:
+        _local_topk(list(range(queries)), asked, *near, 3)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_similarity_products_take_little_memory():
+    assert peak_bytes(10_000, 2_000) < 40e6
+
+
 def test_pruned_search_is_exact_and_skips_most_pairs(spark):
     rng = np.random.default_rng(5)
     topics = rng.normal(size=(40, 12))
