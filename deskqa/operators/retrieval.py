@@ -61,23 +61,28 @@ HIT_SCHEMA = T.StructType([
 ])
 
 
+def _in_order(paths, chunk_nos, cmat):
+    """Chunks sorted by (path, chunk_no), as arrays."""
+    order = np.array(sorted(range(len(paths)), key=lambda j: (paths[j], chunk_nos[j])), dtype=np.int64)
+    return np.asarray(paths, object)[order], np.asarray(chunk_nos)[order], cmat[order]
+
+
 def _local_topk(qids, qmat, paths, chunk_nos, cmat, k, decimals=RANK_DECIMALS):
-    """Top k per query row among the given chunks, ties by (path, chunk_no).
+    """Top k per query row among chunks that are :func:`_in_order`; the earlier one wins a tie.
 
     Returns the columns of :data:`HIT_SCHEMA`.
     """
     n, parts = len(paths), []
     if not n or not len(qids):
         return [], [], [], []
-    paths, chunk_nos, qids = np.asarray(paths, object), np.asarray(chunk_nos), np.asarray(qids, object)
-    order = np.array(sorted(range(n), key=lambda j: (paths[j], chunk_nos[j])))
+    qids = np.asarray(qids, object)
     kk, step = min(k, n), max(1, PRODUCT_CELLS // n)
     for start in range(0, len(qids), step):
-        scores = qmat[start:start + step] @ cmat[order].T
+        scores = qmat[start:start + step] @ cmat.T
         # One whole number per pair: the rounded score, then the chunk's place.
         keys = np.rint(scores * 10.0 ** decimals).astype(np.int64) * n - np.arange(n)
         best = np.argpartition(-keys, kk - 1, axis=1)[:, :kk]
-        parts.append((np.repeat(qids[start:start + step], kk), order[best.ravel()],
+        parts.append((np.repeat(qids[start:start + step], kk), best.ravel(),
                       np.take_along_axis(scores, best, axis=1).ravel()))
     chosen = np.concatenate([x[1] for x in parts])
     return (np.concatenate([x[0] for x in parts]), paths[chosen], chunk_nos[chosen],
@@ -108,7 +113,8 @@ def top_k_broadcast(queries: DataFrame, chunk_rows, k: int, encoder=None,
     paths = [r[0] for r in chunk_rows]
     nos = [int(r[1]) for r in chunk_rows]
     mat = _matrix([r[2] for r in chunk_rows])
-    shared = spark.sparkContext.broadcast((paths, nos, mat))
+    # Sorted once here instead of in every batch of queries.
+    shared = spark.sparkContext.broadcast(_in_order(paths, nos, mat) if paths else (paths, nos, mat))
     source = text_col if encoder is not None else "vec"
 
     def run(batches):
@@ -155,8 +161,10 @@ def top_k_blocked(queries: DataFrame, chunks: DataFrame, k: int, query_block_row
          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
 
     def block(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        q, p, c, sc = _local_topk(qpdf["qid"].tolist(), _matrix(qpdf["vec"]), cpdf["path"].tolist(),
-                                  cpdf["chunk_no"].tolist(), _matrix(cpdf["vec"]), k, decimals)
+        if qpdf.empty or cpdf.empty:
+            return pd.DataFrame({f.name: [] for f in HIT_SCHEMA})
+        near = _in_order(cpdf["path"].tolist(), cpdf["chunk_no"].tolist(), _matrix(cpdf["vec"]))
+        q, p, c, sc = _local_topk(qpdf["qid"].tolist(), _matrix(qpdf["vec"]), *near, k, decimals)
         return pd.DataFrame({"qid": pd.Series(q, dtype=object), "path": pd.Series(p, dtype=object),
                              "chunk_no": pd.Series(c, dtype="int32"),
                              "score": pd.Series(sc, dtype="float64")})

@@ -87,6 +87,10 @@ def test_similarity_products_take_little_memory():
     assert peak_bytes(10_000, 2_000) < 40e6
 
 
+def test_chunks_are_not_copied_for_each_batch_of_queries():
+    assert peak_bytes(2, 100_000) < 100_000 * 26 * 8
+
+
 def test_pruned_search_is_exact_and_skips_most_pairs(spark):
     rng = np.random.default_rng(5)
     topics = rng.normal(size=(40, 12))
