@@ -142,7 +142,9 @@ def staged_replies(requests: DataFrame, source, stage_path: str, waves: int = 4)
         replies = replies.select("source_path", "generated_text", status.alias("status"), sends.cast("int").alias("sends"))
         (batch.select("source_path", "request").join(replies, "source_path").select(*[c.split()[0] for c in STAGED_SCHEMA.split(", ")])
          .write.mode("append").parquet(stage_path))
-    return pending.select("source_path", "request", (F.col("_wave") >= 0).alias("asked")).join(_staged(spark, stage_path), ["source_path", "request"]).drop("request")
+    answers = pending.select("source_path", "request", (F.col("_wave") >= 0).alias("asked")).join(_staged(spark, stage_path), ["source_path", "request"])
+    # Several tables are made from the answers, so each request is matched with its answer once.
+    return stage(answers.drop("request"), scratch_path(spark, "answers"))
 
 
 def retrieve_docs(rows: DataFrame, chunks: DataFrame | None, encoder, k: int) -> DataFrame:

@@ -42,6 +42,14 @@ def test_endpoint_backend_batches_every_row_once(spark, tables):
     assert all(json.loads(r.generated_text)["reason"] == "made up" for r in out)
 
 
+def test_answers_are_matched_with_their_requests_once(spark, tables):
+    source = G.RecordedReplies(read_table(spark, tables, "model_replies"), "quality")
+    requests = G.quality_requests(spark, tables)
+    replies = G.staged_replies(requests, source, os.path.join(tempfile.mkdtemp(prefix="answers-test-"), "stage"))
+    assert replies.count() == requests.count()
+    assert "Join" not in replies._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_staging_resumes_without_repeat_calls(spark, tables):
     replies = read_table(spark, tables, "model_replies")
     base = tempfile.mkdtemp(prefix="stage-test-")
