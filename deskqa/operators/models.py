@@ -10,7 +10,7 @@ and caches it per process.
   ``response_schema`` (JSON Schema text).  Backends whose calls can fail
   implement ``answers(requests) -> list[Answer]`` beside it.
 
-Generation runs in ``mapInPandas``: one Arrow batch per call, split into
+Generation runs in ``mapInArrow``: one Arrow batch per call, split into
 backend batches of ``batch_size`` rows.  Its output must be staged to
 storage before anything filters it, so that each request reaches the model
 once per run (see :func:`stage`).
@@ -27,6 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -228,6 +229,9 @@ class StandInWriter:
         return out
 
 
+REQUEST_COLUMNS = ("messages", "temperature", "max_tokens", "response_schema")
+
+
 def generate(df: DataFrame, backend, batch_size: int = 16, concurrency: int | None = None,
              out: str = "generated_text") -> DataFrame:
     """Add the backend's reply, its ``status`` and its ``sends`` to each request row.
@@ -242,25 +246,21 @@ def generate(df: DataFrame, backend, batch_size: int = 16, concurrency: int | No
     bs = batch_size
 
     def run(batches):
-        for pdf in batches:
+        # Only one backend batch of requests is held as Python objects at a time.
+        for batch in batches:
             replies = []
-            recs = pdf.to_dict("records")
-            for i in range(0, len(recs), bs):
-                chunk = recs[i:i + bs]
-                requests = [{
-                    "messages": [dict(m) for m in (r["messages"] if r["messages"] is not None else [])],
-                    "temperature": r["temperature"], "max_tokens": r["max_tokens"],
-                    "response_schema": r.get("response_schema"),
-                } for r in chunk]
+            wanted = batch.select([c for c in REQUEST_COLUMNS if c in batch.schema.names])
+            for i in range(0, batch.num_rows, bs):
+                requests = [{"response_schema": None, **r, "messages": r["messages"] or []}
+                            for r in wanted.slice(i, bs).to_pylist()]
                 replies.extend(backend.answers(requests) if hasattr(backend, "answers")
                                else (Answer("answered", 1, text) for text in backend.complete(requests)))
-            pdf[out] = pd.Series([a.text for a in replies], index=pdf.index, dtype=object)
-            pdf["status"] = pd.Series([a.status for a in replies], index=pdf.index, dtype=object)
-            pdf["sends"] = pd.Series([a.sends for a in replies], index=pdf.index, dtype="int32")
-            yield pdf
+            added = (pa.array([a.text for a in replies], pa.string()), pa.array([a.status for a in replies], pa.string()),
+                     pa.array([a.sends for a in replies], pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], schema.names)
 
     src = df.repartition(concurrency) if concurrency else df
-    return src.mapInPandas(run, schema)
+    return src.mapInArrow(run, schema)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Model stages: request building, batched backend calls, staging and resume."""
 
+import gc
 import json
 import os
 import tempfile
@@ -42,6 +43,23 @@ def test_endpoint_backend_batches_every_row_once(spark, tables):
     assert all(json.loads(r.generated_text)["reason"] == "made up" for r in out)
 
 
+class RequestsHeld:
+    """A stand-in model that answers with the number of requests in its worker's memory."""
+
+    def complete(self, requests):
+        held = sum(1 for o in gc.get_objects() if isinstance(o, dict) and "messages" in o and "max_tokens" in o)
+        return [str(held)] * len(requests)
+
+
+def test_generation_holds_one_batch_of_requests(spark):
+    rows = spark.range(0, 400, 1, 1).selectExpr(
+        "id", "array(struct('user' AS role, string(id) AS content)) AS messages", "'{}' AS response_schema",
+        "0.0D AS temperature", "9 AS max_tokens")
+    out = generate(rows, RequestsHeld(), batch_size=20).collect()
+    assert sorted(r.id for r in out) == list(range(400))
+    assert max(int(r.generated_text) for r in out) <= 2 * 20
+
+
 def test_answers_are_matched_with_their_requests_once(spark, tables):
     source = G.RecordedReplies(read_table(spark, tables, "model_replies"), "quality")
     requests = G.quality_requests(spark, tables)
