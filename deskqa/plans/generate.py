@@ -87,11 +87,14 @@ class RecordedReplies:
     def __init__(self, replies: DataFrame, stage: str):
         self.replies = replies
         self.stage = stage
+        self._per_ticket = None
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        eff = R.effective_replies(self.replies, self.stage)
-        per_ticket = D.one_per_ticket(eff, ("generated_text",))
-        return requests.select("source_path").join(per_ticket, "source_path", "left")
+        # Every wave asks, so the table is reduced on the first call only.
+        if self._per_ticket is None:
+            eff = R.effective_replies(self.replies, self.stage)
+            self._per_ticket = stage(D.one_per_ticket(eff, ("generated_text",)), scratch_path(self.replies.sparkSession, "recorded-replies"))
+        return requests.select("source_path").join(self._per_ticket, "source_path", "left")
 
 
 STAGED_SCHEMA = "source_path string, request bigint, generated_text string, status string, sends int"

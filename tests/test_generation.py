@@ -60,6 +60,15 @@ def test_generation_holds_one_batch_of_requests(spark):
     assert max(int(r.generated_text) for r in out) <= 2 * 20
 
 
+def test_recorded_replies_are_reduced_once_for_all_waves(spark, tables):
+    source = G.RecordedReplies(read_table(spark, tables, "model_replies"), "quality")
+    requests = read_table(spark, tables, "tickets").select("source_path")
+    first = sorted(map(tuple, source(requests).collect()), key=str)
+    again = source(requests)
+    assert sorted(map(tuple, again.collect()), key=str) == first
+    assert "Aggregate" not in again._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_answers_are_matched_with_their_requests_once(spark, tables):
     source = G.RecordedReplies(read_table(spark, tables, "model_replies"), "quality")
     requests = G.quality_requests(spark, tables)
