@@ -211,7 +211,8 @@ def run_qa_dataset(spark: SparkSession, tickets: DataFrame, quality_source, qa_s
     attached = "attachment_texts" if "attachment_texts" in tickets.columns else None
     base = with_ticket_context(tickets.select("source_path", "incident_fields", "metadata", "discussions",
                                               *([attached] if attached else [])), config.context_chars, attachments=attached)
-    identity = D.ticket_identity(base, "ticket_context")
+    # Contexts take most of the time; requests, scores and both tables read them from here.
+    identity = stage(D.ticket_identity(base, "ticket_context"), scratch_path(spark, "ticket-contexts"))
     quality = staged_replies(
         build_quality_requests(identity, config.context_chars, config.quality, template=config.quality_template),
         quality_source, f"{stage_dir}/quality", config.waves)

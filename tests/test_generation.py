@@ -5,7 +5,9 @@ import json
 import os
 import tempfile
 
-from deskqa.operators.context import build_ticket_context
+from pyspark.sql import functions as F
+
+from deskqa.operators.context import build_ticket_context, with_ticket_context
 from deskqa.operators.models import EndpointBackend, LetterCountEncoder, generate
 from deskqa.plans import dataset as ds
 from deskqa.plans import generate as G
@@ -77,6 +79,22 @@ def test_answers_are_matched_with_their_requests_once(spark, tables):
     assert "Join" not in replies._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_run_builds_each_context_once(spark, tables, monkeypatch):
+    built = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        built.add(1)
+        return text
+
+    seen = F.udf(count, "string").asNondeterministic()
+    monkeypatch.setattr(G, "with_ticket_context", lambda *args, **options: with_ticket_context(*args, **options)
+                        .withColumn("ticket_context", seen("ticket_context")))
+    tickets, replies = (read_table(spark, tables, n) for n in ("tickets", "model_replies"))
+    run = G.run_qa_dataset(spark, tickets, G.RecordedReplies(replies, "quality"), G.RecordedReplies(replies, "qa"),
+                           tempfile.mkdtemp(prefix="contexts-test-"))
+    assert run.outcomes.count() == tickets.count() == built.value
+
+
 def test_staging_resumes_without_repeat_calls(spark, tables):
     replies = read_table(spark, tables, "model_replies")
     base = tempfile.mkdtemp(prefix="stage-test-")
