@@ -161,10 +161,10 @@ def top_k_blocked(queries: DataFrame, chunks: DataFrame, k: int, query_block_row
          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
 
     def block(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty or cpdf.empty:
-            return pd.DataFrame({f.name: [] for f in HIT_SCHEMA})
-        near = _in_order(cpdf["path"].tolist(), cpdf["chunk_no"].tolist(), _matrix(cpdf["vec"]))
-        q, p, c, sc = _local_topk(qpdf["qid"].tolist(), _matrix(qpdf["vec"]), *near, k, decimals)
+        q, p, c, sc = [], [], [], []
+        if len(qpdf) and len(cpdf):
+            near = _in_order(cpdf["path"].tolist(), cpdf["chunk_no"].tolist(), _matrix(cpdf["vec"]))
+            q, p, c, sc = _local_topk(qpdf["qid"].tolist(), _matrix(qpdf["vec"]), *near, k, decimals)
         return pd.DataFrame({"qid": pd.Series(q, dtype=object), "path": pd.Series(p, dtype=object),
                              "chunk_no": pd.Series(c, dtype="int32"),
                              "score": pd.Series(sc, dtype="float64")})
