@@ -45,15 +45,15 @@ def test_endpoint_backend_batches_every_row_once(spark, tables):
     assert all(json.loads(r.generated_text)["reason"] == "made up" for r in out)
 
 
-class RequestsHeld:
-    """A stand-in model that answers with the number of requests in its worker's memory."""
-
-    def complete(self, requests):
-        held = sum(1 for o in gc.get_objects() if isinstance(o, dict) and "messages" in o and "max_tokens" in o)
-        return [str(held)] * len(requests)
+def test_generation_holds_one_batch_of_requests(spark):
+    # Defined here, the class is sent to the workers, which cannot import this file.
+    class RequestsHeld:
+        """A stand-in model that answers with the number of requests in its worker's memory."""
 
+        def complete(self, requests):
+            held = sum(1 for o in gc.get_objects() if isinstance(o, dict) and "messages" in o and "max_tokens" in o)
+            return [str(held)] * len(requests)
 
-def test_generation_holds_one_batch_of_requests(spark):
     rows = spark.range(0, 400, 1, 1).selectExpr(
         "id", "array(struct('user' AS role, string(id) AS content)) AS messages", "'{}' AS response_schema",
         "0.0D AS temperature", "9 AS max_tokens")
